@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.plans import activity, integrity, profiling, quality, relations, tags, tagstats, trends
+from forumlens.plans import (activity, integrity, layout, profiling, quality, relations, runner, tags,
+                             tagstats, trends)
+from forumlens.session import run_folder
+from forumlens.sources import sinks
 from forumlens.sources.schemas import TABLES
-from forumlens.sources.tables import ForumTables
+from forumlens.sources.tables import ForumTables, table_path
+from forumlens.streaming import tag_totals as tag_totals_streaming
 
 
 def _t(spark: SparkSession, root: str) -> ForumTables:
@@ -105,6 +109,10 @@ def title_length_buckets(spark: SparkSession, root: str) -> DataFrame:
     return quality.title_length_buckets(_t(spark, root).questions)
 
 
+def desperate_title_outcomes_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return quality.desperate_title_outcomes_by_year(_t(spark, root).questions)
+
+
 def approval_by_answer_count(spark: SparkSession, root: str) -> DataFrame:
     return quality.approval_by_answer_count(_t(spark, root).questions)
 
@@ -257,3 +265,67 @@ def top_askers(spark: SparkSession, root: str) -> DataFrame:
 
 def questions_last_years(spark: SparkSession, root: str) -> DataFrame:
     return activity.questions_last_years(_t(spark, root).questions)
+
+
+# Layout, loads and exports.  Written tables go to a new folder under the
+# session's shared folder for every run.
+
+def partitioned_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    target = run_folder(spark, "partitioned_rewrite") + "/questions_by_day"
+    layout.partitioned_rewrite(_t(spark, root).questions, target)
+    return layout.read_partitioned(spark, target)
+
+
+def clustered_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    target = run_folder(spark, "clustered_rewrite") + "/questions_by_day"
+    layout.clustered_rewrite(_t(spark, root).questions, target)
+    return layout.read_partitioned(spark, target)
+
+
+def partition_audit(spark: SparkSession, root: str) -> DataFrame:
+    target = run_folder(spark, "partition_audit") + "/questions_by_day"
+    layout.partitioned_rewrite(_t(spark, root).questions, target)
+    return layout.partition_audit(spark, target)
+
+
+def questions_load(spark: SparkSession, root: str) -> DataFrame:
+    staging = run_folder(spark, "questions_load") + "/questions_staging"
+    return layout.load_questions(spark, table_path(root, "posts_questions"), staging)
+
+
+def latest_question_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "latest_question_snapshots")
+    return layout.resolve_snapshots(_t(spark, root).questions, f"{base}/questions_current",
+                                    f"{base}/quarantine_null_id")
+
+
+def yearly_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Per-year tag totals for 2008 to 2023, refreshed in one partition-overwriting write."""
+    table = run_folder(spark, "yearly_metrics_upsert") + "/yearly_tag_totals"
+    layout.upsert_years(_t(spark, root).questions, table, 2008, 2023)
+    return layout.read_upserted(spark, table)
+
+
+def report_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    path = run_folder(spark, "report_csv_export") + "/tag_yoy_trend"
+    return sinks.csv_round_trip(trends.tag_yoy_trend(_t(spark, root).questions), path)
+
+
+def inventory_json_export(spark: SparkSession, root: str) -> DataFrame:
+    path = run_folder(spark, "inventory_json_export") + "/column_inventory"
+    return sinks.json_round_trip(column_inventory(spark, root), path)
+
+
+def analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "analysis_run")
+    return runner.analysis_run(spark, table_path(root, "posts_questions"), out)
+
+
+def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming totals over the question files until all have arrived."""
+    base = run_folder(spark, "tag_totals_stream")
+    source, glob = tag_totals_streaming.stream_source(root)
+    query = tag_totals_streaming.start_tag_totals(spark, source, f"{base}/totals", f"{base}/checkpoint",
+                                                  file_glob=glob)
+    query.awaitTermination()
+    return tag_totals_streaming.read_totals(spark, f"{base}/totals")

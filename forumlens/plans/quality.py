@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.numeric import rounded_pct, rounded_ratio
 from forumlens.functions.text import char_len, is_desperate, lacks_code
-from forumlens.functions.time import YEAR_2022, utc_day_of_week, utc_hour, within
-from forumlens.plans.sqlparts import round_pct, round_ratio, window_2022
+from forumlens.functions.time import YEAR_2022, utc_day_of_week, utc_hour, utc_year, within
+from forumlens.plans.sqlparts import round_pct, round_ratio, utc_year as sql_year, window_2022
 
 SHORT_TITLE = 35
 LONG_BODY = 5300
@@ -207,6 +207,15 @@ def title_length_buckets(questions: DataFrame, start=YEAR_2022[0], end=YEAR_2022
     return _window_outcomes(questions, band, "title_band", start, end, True)
 
 
+def desperate_title_outcomes_by_year(questions: DataFrame) -> DataFrame:
+    """Yearly approval of questions with and without urgent-sounding titles."""
+    rows = questions.where(F.col("creation_date").isNotNull())
+    agg = _outcomes(rows.groupBy(utc_year("creation_date").alias("post_year"),
+                                 is_desperate("title").alias("is_desperate_title")))
+    return agg.select("post_year", "is_desperate_title", "total_questions",
+                      rounded_pct("_accepted", "total_questions").alias("approved_rate_pct"))
+
+
 def approval_by_answer_count(questions: DataFrame, start=YEAR_2022[0], end=YEAR_2022[1]) -> DataFrame:
     """Approval by stored number of answers (null is its own group)."""
     return _window_outcomes(questions, F.col("answer_count"), "answer_count", start, end, False)
@@ -293,3 +302,9 @@ SELECT feature, CAST(count(x) AS BIGINT) AS n_rows,
             THEN NULL ELSE corr(x, c) END AS corr_answers
 FROM v GROUP BY feature
 """
+
+DESPERATE_TITLE_OUTCOMES_BY_YEAR_SQL = f"""
+SELECT {sql_year()} AS post_year, {_DESPERATE_SQL} AS is_desperate_title, CAST(count(id) AS BIGINT) AS total_questions,
+       {round_pct('count(accepted_answer_id)', 'count(id)')} AS approved_rate_pct
+FROM posts_questions WHERE creation_date IS NOT NULL GROUP BY 1, 2
+"""
