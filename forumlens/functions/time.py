@@ -81,7 +81,16 @@ def utc_day_of_week(ts: str | Column = "creation_date") -> Column:
     return F.dayofweek(_col(ts)).cast("bigint")
 
 
+def micros_between(later: str | Column, earlier: str | Column) -> Column:
+    """Exact difference in microseconds."""
+    return F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
+
+
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    """Exact difference in seconds (microsecond precision) as a double."""
-    micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
-    return micros / F.lit(1_000_000.0)
+    """Difference in seconds as a double (one division of the exact microseconds)."""
+    return micros_between(later, earlier) / F.lit(1_000_000.0)
+
+
+def hours_between(later: str | Column, earlier: str | Column) -> Column:
+    """Difference in hours as a double (one division of the exact microseconds)."""
+    return micros_between(later, earlier) / F.lit(3_600_000_000.0)

@@ -2,11 +2,14 @@
 resolution and per-year upserts.
 
 Rewrites read the source once and write Parquet partitioned by the UTC
-creation day.  The plain rewrite adds no shuffle: the export is stored in
-roughly time order, so every task writes files for the few days it covers.
-The clustered rewrite range-partitions by (day, tags) and sorts within each
-partition, so every file of a day covers a distinct, sorted range of tag
-strings and row-group statistics on ``tags`` can skip data.
+creation day.  Rows are first range-partitioned by day (then by a second
+key), so every task owns a contiguous run of days and writes one file per
+day it holds: the file count follows the data size, not the number of input
+splits times the days their late rows touch, and a very large day still
+spreads over several tasks through the second key.  The clustered rewrite
+uses (day, tags, id) as the range and sorts each task's rows by (day, tags),
+so the files of a day cover distinct, sorted ranges of tag strings and
+row-group statistics on ``tags`` can skip data.
 """
 
 from __future__ import annotations
@@ -36,8 +39,9 @@ def partitioned_rewrite(questions: DataFrame, target: str, since_ts=REWRITE_SINC
                         ts: str = "creation_date") -> None:
     """Write rows since ``since_ts`` to ``target`` partitioned by creation day, replacing it."""
     assert_not_source(questions, target)
-    (with_creation_day(questions, ts, since_ts)
-        .write.mode("overwrite").partitionBy(DAY).parquet(target))
+    rows = with_creation_day(questions, ts, since_ts)
+    (rows.repartitionByRange(F.col(DAY), F.col("id"))
+         .write.mode("overwrite").partitionBy(DAY).parquet(target))
 
 
 def clustered_rewrite(questions: DataFrame, target: str, since_ts=REWRITE_SINCE,
@@ -45,7 +49,7 @@ def clustered_rewrite(questions: DataFrame, target: str, since_ts=REWRITE_SINCE,
     """The partitioned rewrite, with rows ordered by ``cluster_by`` (nulls first) inside each day."""
     assert_not_source(questions, target)
     rows = with_creation_day(questions, ts, since_ts)
-    (rows.repartitionByRange(F.col(DAY), F.col(cluster_by).asc_nulls_first())
+    (rows.repartitionByRange(F.col(DAY), F.col(cluster_by).asc_nulls_first(), F.col("id"))
          .sortWithinPartitions(F.col(DAY), F.col(cluster_by).asc_nulls_first())
          .write.mode("overwrite").partitionBy(DAY).parquet(target))
 
