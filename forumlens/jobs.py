@@ -34,7 +34,10 @@ def tag_combination_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_report(spark: SparkSession, root: str) -> DataFrame:
-    return tags.tag_report(_t(spark, root).questions)
+    """The seven tag lists, also saved as CSV with a header under the shared folder."""
+    report = tags.tag_report(_t(spark, root).questions)
+    sinks.write_csv(report, run_folder(spark, "tag_report") + "/tag_report")
+    return report
 
 
 def tag_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +55,10 @@ def yearly_tag_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_yoy_trend(spark: SparkSession, root: str) -> DataFrame:
-    return trends.tag_yoy_trend(_t(spark, root).questions)
+    """The yearly trend, also saved as CSV (null as an empty field) under the shared folder."""
+    trend = trends.tag_yoy_trend(_t(spark, root).questions)
+    sinks.write_csv(trend, run_folder(spark, "tag_yoy_trend") + "/tag_yoy_trend")
+    return trend
 
 
 def tag_question_growth(spark: SparkSession, root: str) -> DataFrame:
