@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.numeric import ratio, rounded_pct, rounded_ratio
 from forumlens.functions.tags import SEP, canonical_tags, has_edge_delimiter, is_multi_tag, tag_pieces
 from forumlens.functions.text import char_len, is_desperate, lacks_code
-from forumlens.functions.time import YEAR_2022, since, utc_day_of_week, utc_month, utc_year, within
+from forumlens.functions.time import YEAR_2022, relative_years, since, utc_day_of_week, utc_month, utc_year, within
 from forumlens.operators.ranking import first_k
 from forumlens.plans.quality import day_type
 from forumlens.plans.sqlparts import round_pct, round_ratio, round_signed, window_2022
@@ -85,6 +85,17 @@ FILTER_SINCE_SQL = ("SELECT id, creation_date FROM posts_questions "
                     "WHERE creation_date >= TIMESTAMPTZ '2010-01-01 00:00:00+00'")
 
 
+def filter_relative_years(spark: SparkSession, root: str) -> DataFrame:
+    """Questions from the current UTC year back ten calendar years."""
+    q = _questions(spark, root)
+    return q.where(relative_years("creation_date", None, 10)).select("id", "creation_date")
+
+
+FILTER_RELATIVE_YEARS_SQL = """SELECT id, creation_date FROM posts_questions
+WHERE creation_date BETWEEN make_timestamptz(CAST(year(current_date) AS BIGINT) - 10, 1, 1, 0, 0, 0, 'UTC')
+                        AND make_timestamptz(CAST(year(current_date) AS BIGINT), 12, 31, 23, 59, 59.999999, 'UTC')"""
+
+
 def filter_in_list(spark: SparkSession, root: str) -> DataFrame:
     """Questions whose whole tag string is one of a list."""
     return _questions(spark, root).where(F.col("tags").isin("python", "dbt")).select("id", "tags")
@@ -496,6 +507,7 @@ FROM posts_questions WHERE {window_2022()}"""
 
 
 def extract_year(spark: SparkSession, root: str) -> DataFrame:
+    """The UTC year each question was asked."""
     return _questions(spark, root).select("id", utc_year("creation_date").alias("post_year"))
 
 
@@ -512,6 +524,7 @@ EXTRACT_DAYOFWEEK_SQL = ("SELECT id, CAST(dayofweek(creation_date AT TIME ZONE '
 
 
 def timestamp_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """The UTC calendar day each question was asked."""
     return _questions(spark, root).select("id", F.to_date("creation_date").alias("creation_day"))
 
 
