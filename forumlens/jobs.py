@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.plans import (activity, integrity, layout, profiling, quality, relations, runner, tags,
+from forumlens.plans import (activity, engagement, integrity, layout, profiling, quality, relations, runner, tags,
                              tagstats, trends)
 from forumlens.session import run_folder
 from forumlens.sources import sinks
@@ -335,3 +335,18 @@ def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
                                                   file_glob=glob)
     query.awaitTermination()
     return tag_totals_streaming.read_totals(spark, f"{base}/totals")
+
+
+# Engagement.
+
+def answer_score_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return engagement.answer_score_by_tag(t.questions, t.answers)
+
+
+def commenter_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.commenter_activity_by_year(_t(spark, root).comments)
+
+
+def tag_retention(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.tag_retention(_t(spark, root).questions)
