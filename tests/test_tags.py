@@ -105,3 +105,11 @@ def test_tag_report_plan_reads_no_body_and_reuses_aggregates(spark, sf001):
     plan = tags.tag_report(qs)._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(creation_date), GreaterThanOrEqual(creation_date" in plan
+    # Two aggregates feed seven lists: two shuffles are planned and reused five times.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        static = tags.tag_report(qs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert static.count("ReusedExchange") == 5
+    assert static.count("FileScan parquet") == 2
