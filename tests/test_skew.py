@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forumlens import jobs
 from forumlens.plans import activity, engagement, relations, tags, tagstats
 from forumlens.sources.schemas import SCHEMAS
-from forumlens.sources.tables import table_path
+from forumlens.sources.tables import ForumTables, table_path
 from oracle import assert_matches, duck
 
 N_QUESTIONS, N_ANSWERS, N_COMMENTS = 6000, 18000, 12000
@@ -134,6 +134,28 @@ def test_default_threshold_report_is_not_empty(spark, hot_root):
     assert {r.tag for r in report if r.category.startswith("4.")} == {"pandas|python"}
 
 
+SPLIT = {"share": 0.05, "min_rows": 100}
+
+SPLIT_CASES = [
+    (lambda t: relations.answers_before_question(t.questions, t.answers, **SPLIT),
+     relations.ANSWERS_BEFORE_QUESTION_SQL),
+    (lambda t: relations.orphan_answers(t.questions, t.answers, **SPLIT), relations.ORPHAN_ANSWERS_SQL),
+    (lambda t: relations.comments_before_post(t.comments, t.questions, t.answers, **SPLIT),
+     relations.COMMENTS_BEFORE_POST_SQL),
+    (lambda t: relations.orphan_comments(t.comments, t.questions, t.answers, **SPLIT),
+     relations.ORPHAN_COMMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("case", range(len(SPLIT_CASES)))
+def test_hot_keys_joined_by_broadcast_match_reference_sql(spark, hot_root, skew_settings, case):
+    build, sql = SPLIT_CASES[case]
+    df = build(ForumTables(spark, hot_root))
+    assert_matches(df, duck(hot_root), sql)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan, plan
+
+
 def test_hot_question_join_buffers_one_row_per_key(spark, hot_root, skew_settings):
     """The hot question's answers stream past a single buffered question row.
 
