@@ -50,16 +50,25 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE,
 
 def join_splitting_hot_keys(many: DataFrame, one: DataFrame, many_key: str, one_key: str,
                             how: str = "inner", share: float = DEFAULT_SHARE,
-                            min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+                            min_rows: int = DEFAULT_MIN_ROWS,
+                            weigh_on: DataFrame | None = None) -> DataFrame:
     """``many.join(one, many[many_key] == one[one_key], how)``, with hot keys joined by broadcast.
 
     ``one`` must hold at most one row per ``one_key``.  ``how`` is one of
     ``inner``, ``left``, ``left_semi`` and ``left_anti``: joins that keep or
     drop rows of ``many`` one by one, so each part can be joined on its own.
+
+    Keys are weighed on ``weigh_on`` (a frame with a ``many_key`` column),
+    by default ``many`` itself.  When ``many`` is derived from a larger
+    table, for example by collapsing copies, weighing the table's key
+    column instead avoids computing ``many`` once more for the counts.  The
+    choice only decides which keys take the broadcast path; the result and
+    the bound on the broadcast lists are the same either way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(many, many_key, share, min_rows))
+    weighed = many if weigh_on is None else weigh_on.select(many_key)
+    hot = F.broadcast(hot_keys(weighed, many_key, share, min_rows))
     many_hot = many.join(hot, many[many_key] == hot[HOT_KEY], "left_semi")
     many_cold = many.join(hot, many[many_key] == hot[HOT_KEY], "left_anti")
     one_hot = F.broadcast(one.join(hot, one[one_key] == hot[HOT_KEY], "left_semi"))

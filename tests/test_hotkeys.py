@@ -67,3 +67,14 @@ def test_share_must_be_a_fraction(spark, share):
 def test_rejects_joins_that_keep_one_side_rows(spark):
     with pytest.raises(ValueError):
         join_splitting_hot_keys(_many(spark), _one(spark), "k", "qk", "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_weighing_keys_on_another_frame_keeps_the_result(spark, how):
+    # Each row of many appears three times in the weighed frame, as copies
+    # of one row would before they are collapsed.
+    many, one = _many(spark), _one(spark)
+    copies = many.unionByName(many).unionByName(many)
+    got = join_splitting_hot_keys(many, one, "k", "qk", how, share=0.05, min_rows=100, weigh_on=copies)
+    want = many.join(one, many["k"] == one["qk"], how)
+    assert same_rows(rows_of(got), rows_of(want))
