@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.words import WORD_PATTERN, word_count
 
+#: Lots into which a hash deals the documents of a source.
+DRAWS = 4096
+
 
 def source_targets(sizes: DataFrame, weight: Column, total: Column, max_epochs: float) -> DataFrame:
     """What each source gives to a mix of ``total`` words: ``source, source_size, target``.
@@ -35,35 +38,55 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     Sources in code-point order, null last, take ``weights`` in turn and
     together give ``share`` times all words.  A source's target over its size
-    is the number of epochs.  Its whole part repeats a document as it is; the
-    fraction takes that part of the document's words, rounded up or down by a
-    seeded hash, so even a source of one long document meets its target.
-
-    Returns the columns of ``docs`` and ``size``, ``source_size``, ``target``,
-    ``repeats`` (whole copies), ``extra_words`` (of one more, partial copy) and
-    ``taken`` (words in all).  A null text is empty; an empty source has target
-    0.  Repeated rows are documents of their own.
+    is its number of epochs.  The whole part repeats every document; for the
+    fraction, documents are drawn in the order of a seeded hash until the
+    target is reached.  The hash deals a source into :data:`DRAWS` lots, whose
+    sizes are summed before any lot is chosen, so a source of any size is
+    drawn without sorting its documents.  Only the last lot drawn is shared
+    out in parts: each of its documents gives the same fraction of its words,
+    so even a source of one long document meets its target.
+
+    Returns the columns of ``docs`` (less any named like the new ones) and
+    ``size``, ``source_size``, ``target``, ``repeats`` (whole copies),
+    ``extra_words`` (of one more, partial copy) and ``taken`` (words in all).
+    A null text is empty; an empty source has target 0.  Repeated rows are
+    documents of their own and are drawn alike.
     """
     own = ["size", "source_size", "target", "repeats", "extra_words", "taken"]
-    docs = docs.drop(*own)
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    hashed = F.xxhash64("doc_id", "size", F.lit(seed))
+    sized = docs.drop(*own).withColumn("size", word_count(F.col("text"))) \
+        .withColumn("lot", F.pmod(hashed, F.lit(DRAWS)).cast("int"))
+    lots = sized.groupBy("source", "lot").agg(F.sum("size").alias("lot_size"))
+    sizes = lots.groupBy("source").agg(F.sum("lot_size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
     total = F.sum("source_size").over(Window.partitionBy()) * F.lit(share)
-    targets = source_targets(sizes, weight, total, max_epochs).withColumnRenamed("source", "of_source")
-    epochs = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    chance = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-            .withColumn("repeats", F.floor(epochs))
-            .withColumn("extra_words", F.floor((epochs - F.col("repeats")) * F.col("size") + chance))
-            .withColumn("taken", F.col("repeats") * F.col("size") + F.col("extra_words")))
+    epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
+    targets = source_targets(sizes, weight, total, max_epochs).withColumn("repeats", epochs) \
+        .withColumn("rest", F.col("target") - F.col("repeats") * F.col("source_size"))
+    drawn = _last_lots(lots, targets).withColumnRenamed("source", "of_source")
+    part = F.when(F.col("lot") < F.col("last_lot"), 1.0).when(F.col("lot") == F.col("last_lot"), F.col("part")).otherwise(0.0)
+    chance = F.pmod(F.shiftright(hashed, 20), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    extra = F.least(F.floor(part * F.col("size") + chance), F.col("size"))
+    return (sized.join(drawn, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("extra_words", extra)
+            .withColumn("taken", F.col("repeats") * F.col("size") + F.col("extra_words"))
+            .select(*[c for c in docs.columns if c not in own], *own))
+
+
+def _last_lots(lots: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the last lot that each source draws from, and the part taken of it."""
+    before = Window.partitionBy("source").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lots.withColumn("before", F.coalesce(F.sum("lot_size").over(before), F.lit(0))).withColumnRenamed("source", "s")
+    reached = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("lot_size"))
+    return (targets.join(sums, F.col("source").eqNullSafe(F.col("s")) & reached, "left")
+            .select("source", "source_size", "target", "repeats", F.coalesce("lot", F.lit(-1)).alias("last_lot"),
+                    F.coalesce((F.col("rest") - F.col("before")) / F.col("lot_size"), F.lit(0.0)).alias("part")))
 
 
 def mixed_texts(mix: DataFrame) -> DataFrame:
     """The mix of :func:`mix_sources` written out: one row per copy, ``copy`` counted from 1.
 
-    The partial copy holds the first ``extra_words`` words of the text joined by
+    A partial copy holds the first ``extra_words`` words of the text joined by
     one space.
     """
     words = F.slice(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})")), 1, F.col("extra_words").cast("int"))

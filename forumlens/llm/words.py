@@ -53,7 +53,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for positions below ``n``."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = 1 << max(1, n - 1).bit_length()
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base & _MASK, np.uint64)
             steps[0] = 1
@@ -61,13 +61,22 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the stretches ``values[start:end]``; equal stretches hash alike."""
-    power, inverse = _powers_to(max(1, len(values)))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[:len(values)], out=sums[1:])
-    at = np.minimum(starts, max(0, len(values) - 1))
-    return mix((sums[ends] - sums[starts]) * inverse[at] + (ends - starts).astype(np.uint64))
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 17) -> np.ndarray:
+    """Hashes of the stretches ``values[start:end]``, given in order; equal stretches hash alike.
+
+    ``step`` stretches at a time share one run of prefix sums, which keeps the
+    sums small enough for the processor's cache.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), step):
+        first, last = starts[k:k + step], ends[k:k + step]
+        low, high = int(first[0]), int(last.max())
+        power, inverse = _powers_to(high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((values[low:high].astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
+        hashes[k:k + step] = mix((sums[last - low] - sums[first - low]) * inverse[first - low]
+                                 + (last - first).astype(np.uint64))
+    return hashes
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +99,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Words of texts given as :func:`text_bytes` gives them."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    before = np.ones(len(data) + 1, bool)  # a word can begin at this byte, or has ended before it
-    before[1:] = blank
-    before[offsets] = True
-    starts = np.flatnonzero(before[:-1] & ~blank)
-    ends = np.flatnonzero(before[1:] & ~blank) + 1
+    word = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    cut = np.zeros(len(data) + 1, bool)  # where one text ends and the next begins
+    cut[offsets] = True
+    starts, ends = cut.copy(), cut.copy()
+    starts[1:-1] |= ~word[:-1]
+    ends[1:-1] |= ~word[1:]
+    starts, ends = np.flatnonzero(starts[:-1] & word), np.flatnonzero(ends[1:] & word) + 1
     return Words(span_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
@@ -115,6 +125,16 @@ def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
+def rolling(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least (np.minimum) or most (np.maximum) of every ``width`` neighbours, in log(width) passes."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = least_or_most(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def slices(table: pa.Table | pa.RecordBatch, column: str, most: int = 2_000_000) -> Iterator[pa.Table]:
     """Consecutive row ranges with about ``most`` bytes of text each; no text is split."""
     if isinstance(table, pa.RecordBatch):
