@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import mixing, page_text, repeats, url_filter
+from forumlens.llm import fingerprints, mixing, page_text, repeats, toxicity, url_filter
+from forumlens.llm.near_duplicates import group_near_duplicates
 
 #: Sites with a rule of their own.
 SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -43,3 +44,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, without the site's template."""
     texts = page_text.main_texts(table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return fingerprints.edited_texts(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one in five is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(toxicity.labelled(docs, table(spark, folder, "labels")).where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their shingles of four words."""
+    return group_near_duplicates(table(spark, folder, "documents"), length=4, similarity=0.8)
