@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import fingerprints, mixing, page_text, repeats, toxicity, url_filter
+from forumlens.llm.decontamination import find_leaks
 from forumlens.llm.near_duplicates import group_near_duplicates
 
 #: Sites with a rule of their own.
@@ -64,3 +65,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their shingles of four words."""
     return group_near_duplicates(table(spark, folder, "documents"), length=4, similarity=0.8)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a test item, with the item."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
