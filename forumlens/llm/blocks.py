@@ -74,7 +74,7 @@ def repeat_questions(block: int, keys: np.ndarray, parts: int) -> pa.Table:
     distinct, counts = np.unique(keys, return_counts=True)
     rows = [(block, part, pack(distinct[cut]), np.packbits(counts[cut] > 1).tobytes())
             for part, cut in by_part(distinct, parts)]
-    return _table(rows, [pa.int32(), pa.int32(), pa.binary(), pa.binary()], ["block", "part", "keys", "repeats"])
+    return table_of(rows, [pa.int32(), pa.int32(), pa.binary(), pa.binary()], ["block", "part", "keys", "repeats"])
 
 
 def _repeat_answers(asked: pa.Table) -> pa.Table:
@@ -86,7 +86,7 @@ def _repeat_answers(asked: pa.Table) -> pa.Table:
     every.sort()
     twice = np.unique(every[1:][every[1:] == every[:-1]])
     rows = [(block, pack(k[contains(twice, k)])) for block, k in zip(asked["block"].to_pylist(), keys, strict=True)]
-    return _table(rows, [pa.int32(), pa.binary()], ["block", "keys"])
+    return table_of(rows, [pa.int32(), pa.binary()], ["block", "keys"])
 
 
 def repeated_keys(questions: DataFrame, blocks: int) -> DataFrame:
@@ -100,6 +100,7 @@ def answered(answers: pa.Table) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *(unpack(x) for x in answers["keys"].to_pylist())]))
 
 
-def _table(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.Table:
+def table_of(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.Table:
+    """An Arrow table from rows."""
     columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)

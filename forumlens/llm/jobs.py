@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm import fingerprints, mixing, page_text, repeats, toxicity, url_filter
 from forumlens.llm.decontamination import find_leaks
+from forumlens.llm.language_model import score_texts
 from forumlens.llm.near_duplicates import group_near_duplicates
 
 #: Sites with a rule of their own.
@@ -70,3 +71,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a test item, with the item."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one in seven is held out from training."""
+    docs = table(spark, folder, "documents")
+    scored = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "n_bytes")

@@ -112,6 +112,7 @@ def _candidates(table: pa.Table) -> pa.Table:
     ordered = np.sort(signature, axis=0)
     usual = ordered[len(ordered) // 2]
     first = int((signature == usual).sum(1).argmax())
+    signature = signature.astype(np.uint8)  # enough to tell sets apart here; the full sets decide
     return _pairs(table["doc_id"].to_numpy(), _connect(len(signature), first, lambda i: (signature == signature[i]).sum(1) >= AGREEING))
 
 
@@ -145,10 +146,11 @@ def _tiled(groups: DataFrame, key: str) -> DataFrame:
     sizes = groups.groupBy(key).agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     tiles = F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("shingles") / TILE_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    return (groups.join(sizes.where("sets > 1").select(key, tiles.alias("tiles")), key)
+    tiled = (groups.join(sizes.where("sets > 1").select(key, tiles.alias("tiles")), key)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumn("tile", F.struct(F.least(own, F.col("other")).alias("i"), F.greatest(own, F.col("other")).alias("j")))
             .drop("tiles", "other"))
+    return tiled.repartition(key, "tile")  # the tiles of one group go to different tasks
 
 
 def group_near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
