@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import fingerprints, mixing, page_text, repeats, toxicity, url_filter
+from forumlens.llm import fingerprints, licences, mixing, page_text, repeats, toxicity, url_filter
 from forumlens.llm.decontamination import find_leaks
 from forumlens.llm.language_model import score_texts
 from forumlens.llm.near_duplicates import group_near_duplicates
@@ -79,3 +79,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "n_bytes")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licences.find_notices(docs, licences.train(docs))
