@@ -23,7 +23,7 @@ LENGTHS = (4, 5)
 #: Labelled texts that a model learns from at most; drawn by hash if there are more.
 TRAINING_TEXTS = 20_000
 #: N-grams in a model.
-FEATURES = 20_000
+FEATURES = 5_000
 #: An n-gram occurs in so many training texts at least.
 MIN_TEXTS = 3
 #: Likelihood ratio statistic that an n-gram needs, so that chance differences don't add up over long texts.
@@ -113,9 +113,7 @@ def train(texts: DataFrame, max_texts: int = TRAINING_TEXTS, features: int = FEA
                                                  ["toxic", "features"])
 
     data = texts.mapInArrow(rows, "toxic long, features array<int>").toArrow()
-    lists = data["features"].combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
-    weights, bias = _regress(lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), ratios, data["toxic"].to_numpy())
+    weights, bias = _regress(data, ratios)
     return Model(grams, weights * ratios, bias)
 
 
@@ -127,12 +125,21 @@ def _evidence(toxic: Column, other: Column, all_toxic: int, all_other: int) -> C
     return 2 * sum(terms[1:], terms[0])
 
 
-def _regress(feature: np.ndarray, row: np.ndarray, scale: np.ndarray, label: np.ndarray, turns: int = 300,
-             penalty: float = 3e-4, rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows whose features have the given scales, fitted by Adam."""
+def _regress(data: pa.Table, scale: np.ndarray, steps: int = 400, lot: int = 512, penalty: float = 3e-4,
+             rate: float = 0.05) -> tuple[np.ndarray, float]:
+    """Logistic regression of ``toxic`` on sparse ``features`` of the given scales, fitted by Adam.
+
+    Each step reads a lot of rows, drawn in a fixed shuffled order, so memory
+    beside the data stays small.
+    """
+    data = data.combine_chunks().take(pa.array(np.random.default_rng(7).permutation(data.num_rows)))
     weights = np.zeros(len(scale) + 1)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for turn in range(1, turns + 1):
+    lots = -(-data.num_rows // lot)
+    for turn in range(1, max(steps, 5 * lots) + 1):
+        part = data.slice(turn % lots * lot, lot)
+        lists, label = part["features"].combine_chunks(), part["toxic"].to_numpy()
+        feature, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(label)), np.diff(lists.offsets.to_numpy()))
         logit = np.bincount(row, (weights[:-1] * scale)[feature], len(label)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label
         slope = np.append(np.bincount(feature, error[row], len(scale)) * scale, error.sum()) / len(label) + penalty * weights
