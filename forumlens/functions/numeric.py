@@ -3,8 +3,8 @@
 Rounded figures are computed in decimal arithmetic and rounded half away
 from zero on the decimal value, so 23/40 rounds to 0.58 regardless of how
 the ratio would be represented as a binary double.  Counts are cast to
-``decimal(20,0)``, which holds any 64-bit count; Spark keeps 14 fractional
-digits in the quotient before the final rounding.
+``decimal(20,0)``, which holds any 64-bit count, and quotients are rounded
+once, by whole-number division.
 """
 
 from __future__ import annotations
@@ -27,14 +27,18 @@ def ratio(num: str | Column, den: str | Column, factor: float = 1.0) -> Column:
     return F.try_divide(n, _col(den).cast("double"))
 
 
+def _rounded_quotient(num: Column, den: Column, factor: int, scale: int) -> Column:
+    """``factor * num / den`` of whole decimals, rounded half away from zero; null when ``den`` is 0 or null."""
+    unit = 10 ** scale
+    twice = F.abs(num) * F.lit(2 * unit * factor).cast("decimal(9,0)") + F.abs(den)
+    units = F.call_function("div", twice, F.nullif(F.abs(den) * F.lit(2).cast("decimal(1,0)"), F.lit(0)))
+    return F.sign(num) * F.sign(den) * units / F.lit(float(unit))
+
+
 def rounded_ratio(num: str | Column, den: str | Column, factor: int = 1,
                   scale: int = 2) -> Column:
     """``factor * num / den`` rounded half away from zero; null when ``den`` is 0 or null."""
-    n = _col(num).cast(_COUNT)
-    if factor != 1:
-        n = n * F.lit(factor).cast("decimal(3,0)")
-    q = F.try_divide(n, _col(den).cast(_COUNT))
-    return F.round(q, scale).cast("double")
+    return _rounded_quotient(_col(num).cast(_COUNT), _col(den).cast(_COUNT), factor, scale)
 
 
 def rounded_pct(num: str | Column, den: str | Column, scale: int = 2) -> Column:
@@ -52,12 +56,5 @@ def rounded_growth_pct(cur_num: str | Column, cur_den: str | Column,
     """
     cn, cd = _col(cur_num).cast(_COUNT), _col(cur_den).cast(_COUNT)
     pn, pd = _col(prev_num).cast(_COUNT), _col(prev_den).cast(_COUNT)
-    diff = (cn * pd - pn * cd) * F.lit(100).cast("decimal(3,0)")
-    den = cd * pn
     valid = (cd != 0) & (pd != 0)
-    return F.when(valid, F.round(F.try_divide(diff, den), scale).cast("double"))
-
-
-def rounded_double(value: str | Column, scale: int = 2) -> Column:
-    """Round a double half away from zero on its shortest decimal form."""
-    return F.round(_col(value), scale)
+    return F.when(valid, _rounded_quotient(cn * pd - pn * cd, cd * pn, 100, scale))

@@ -40,6 +40,12 @@ def tag_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def tag_report_since(spark: SparkSession, root: str) -> DataFrame:
+    """The seven tag lists over all questions from 2010 to 2022 with at least two questions, saved as CSV and read back."""
+    report = tags.tag_report(_t(spark, root).questions, start="2010-01-01 00:00:00", end=tags.YEAR_2022[1], min_questions=1)
+    return sinks.csv_round_trip(report, run_folder(spark, "tag_report_since") + "/tag_report_since")
+
+
 def tag_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return tags.tag_leaderboard(_t(spark, root).questions)
 

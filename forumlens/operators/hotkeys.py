@@ -7,9 +7,8 @@ to one task: a question owning a third of all answers would leave one task
 with a third of the answers.
 
 ``join_splitting_hot_keys`` divides the many side by key weight.  A key is
-hot when it holds more than ``share`` of the many side's rows (and more than
-``min_rows``); fewer than ``1 / share`` keys can qualify, which bounds the
-broadcast list.  Rows of hot keys join the one side's rows of those keys,
+hot when it holds more than ``share`` of the many side's rows; fewer than
+``1 / share`` keys can qualify, which bounds the broadcast list.  Rows of hot keys join the one side's rows of those keys,
 broadcast as well and bounded by the same count because the one side has a
 single row per key, so they never pass through a shuffle and are processed
 wherever they were read.  All other rows take the ordinary shuffle join, in
@@ -22,17 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot above 0.01 % of the rows (so at most 10,000 keys are) and
-# above one million rows, about the most one task joins comfortably.
+# A key is hot above 0.01 % of the rows, so fewer than 10,000 keys are.
 DEFAULT_SHARE = 1e-4
-DEFAULT_MIN_ROWS = 1_000_000
 
 HOT_KEY = "_hot_key"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE,
-             min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Non-null values of ``key`` held by more than ``share`` of the rows and more than ``min_rows``.
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Non-null values of ``key`` held by more than ``share`` of the rows.
 
     Fewer than ``1 / share`` values can qualify.  Counts are partial
     aggregates, so a hot key reaches the shuffle as one row per task.  The
@@ -44,13 +40,11 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE,
         raise ValueError(f"share must lie strictly between 0 and 1, not {share!r}")
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    limit = F.greatest(total * F.lit(share), F.lit(min_rows).cast("double"))
-    return counts.where(F.col("_rows") > limit).select(F.col(key).alias(HOT_KEY))
+    return counts.where(F.col("_rows") > total * F.lit(share)).select(F.col(key).alias(HOT_KEY))
 
 
 def join_splitting_hot_keys(many: DataFrame, one: DataFrame, many_key: str, one_key: str,
                             how: str = "inner", share: float = DEFAULT_SHARE,
-                            min_rows: int = DEFAULT_MIN_ROWS,
                             weigh_on: DataFrame | None = None) -> DataFrame:
     """``many.join(one, many[many_key] == one[one_key], how)``, with hot keys joined by broadcast.
 
@@ -68,7 +62,7 @@ def join_splitting_hot_keys(many: DataFrame, one: DataFrame, many_key: str, one_
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     weighed = many if weigh_on is None else weigh_on.select(many_key)
-    hot = F.broadcast(hot_keys(weighed, many_key, share, min_rows))
+    hot = F.broadcast(hot_keys(weighed, many_key, share))
     many_hot = many.join(hot, many[many_key] == hot[HOT_KEY], "left_semi")
     many_cold = many.join(hot, many[many_key] == hot[HOT_KEY], "left_anti")
     one_hot = F.broadcast(one.join(hot, one[one_key] == hot[HOT_KEY], "left_semi"))

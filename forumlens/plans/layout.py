@@ -156,18 +156,21 @@ def upsert_years(questions: DataFrame, table: str, first_year: int, last_year: i
     """Replace the stored rows of the given years, leaving other years as they are.
 
     The table is partitioned by year and written with dynamic partition
-    overwrite, so a run replaces exactly the year folders it produces;
-    rerunning a year leaves the table unchanged.
+    overwrite, so a run replaces exactly the folders of its years.  A year that
+    has no rows any more is replaced by one row without counts, which
+    :func:`read_upserted` leaves out.
     """
     last_year = first_year if last_year is None else last_year
     assert_not_source(questions, table)
     totals = yearly_tag_totals(questions, first_year, last_year)
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    years = questions.sparkSession.range(first_year, last_year + 1).select(F.col("id").cast(totals.schema["post_year"].dataType).alias("post_year"))
+    emptied = years.join(totals.select("post_year").distinct(), "post_year", "left_anti")
+    (totals.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("post_year").parquet(table))
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(F.col("post_year").cast("bigint").alias("post_year"),
+    return spark.read.parquet(table).where("total_questions is not null").select(F.col("post_year").cast("bigint").alias("post_year"),
                                             "tag", "total_questions", "total_answers", "total_accepted")
 
 

@@ -1,7 +1,8 @@
 """One run of the standard analyses, each written as a CSV folder.
 
-The integrity checks run first; their results are written like the reports
-and a failing check never stops the reports.  Rows are counted while they
+The integrity checks run first; defects that they find are written like the
+reports and don't stop them.  An error of Spark does, so no run looks complete
+that isn't.  Rows are counted while they
 are written (an ``Observation`` on the write), so no result is computed
 twice; reading the CSV back would miss a row whose only field is null,
 which CSV stores as an empty line.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forumlens.plans import integrity, profiling, quality, tags, trends
 from forumlens.plans.layout import partition_columns
+from forumlens.session import ensure_utc
 from forumlens.sources.schemas import POSTS_QUESTIONS
 from forumlens.sources.sinks import write_csv
 
@@ -42,6 +44,7 @@ def analysis_run(spark: SparkSession, questions_path: str, out_root: str) -> Dat
     Each result goes to ``<out_root>/<name>`` (replacing earlier output).
     Returns one row per written result: its name and row count.
     """
+    ensure_utc(spark)
     raw = spark.read.parquet(questions_path)
     layout = partition_columns(raw)
     if layout:
@@ -52,13 +55,7 @@ def analysis_run(spark: SparkSession, questions_path: str, out_root: str) -> Dat
     for name in CHECKS + REPORTS:
         observation = Observation(name)
         path = f"{out_root.rstrip('/')}/{name}"
-        try:
-            write_csv(results[name].observe(observation, F.count(F.lit(1)).alias("n")), path)
-        except Exception:
-            if name in CHECKS:
-                log.exception("integrity check %s failed; continuing with the reports", name)
-                continue
-            raise
+        write_csv(results[name].observe(observation, F.count(F.lit(1)).alias("n")), path)
         written.append((name, int(observation.get["n"])))
     return spark.createDataFrame(written, "report_name string, n_rows bigint")
 

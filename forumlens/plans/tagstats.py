@@ -20,7 +20,8 @@ from forumlens.plans.sqlparts import round_pct, window_2022
 
 def _exploded_window(questions: DataFrame, start, end, *cols) -> DataFrame:
     rows = questions.where(within("creation_date", start, end))
-    return rows.select(*cols, F.explode(tag_pieces("tags")).alias("tag"))
+    computed = rows.select(*cols, "tags")  # once per question, not once per tag
+    return computed.select(*[c for c in computed.columns if c != "tags"], F.explode(tag_pieces("tags")).alias("tag"))
 
 
 def code_block_rate_by_tag(questions: DataFrame, start=YEAR_2022[0], end=YEAR_2022[1]) -> DataFrame:

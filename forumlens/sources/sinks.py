@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Stands for null where no value may: a control character that no report holds.
+_NEVER = "\u0001"
+
+
 def _normalise(path: str) -> str:
     parsed = urlparse(path)
     local = parsed.path if parsed.scheme in ("", "file") else path
@@ -31,14 +35,21 @@ def assert_not_source(df: DataFrame, target: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line; null is an empty field; replaces an existing folder."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-       .option("escapeQuotes", True).csv(path))
+    """CSV with a header line; replaces an existing folder.
+
+    Null is an empty field and the empty string a quoted one; spaces at the ends
+    of a value stay.  A single column is always quoted, since an empty line
+    would not be read as a row.
+    """
+    (df.write.mode("overwrite").option("header", True).option("nullValue", "").option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("quoteAll", len(df.columns) == 1).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "")
-                 .option("mode", "FAILFAST").csv(path))
+    """Read what :func:`write_csv` wrote; a quoted empty field is the empty string, an unquoted one null."""
+    return (spark.read.schema(schema).option("header", True).option("nullValue", _NEVER).option("escape", '"')
+                 .option("multiLine", True).option("mode", "FAILFAST").csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:

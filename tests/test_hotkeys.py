@@ -27,10 +27,10 @@ def _one(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("share,min_rows", [(0.05, 100), (0.2, 100), (0.5, 1)])
-def test_equals_plain_join(spark, how, share, min_rows):
+@pytest.mark.parametrize("share", [1e-4, 0.05, 0.2, 0.5])
+def test_equals_plain_join(spark, how, share):
     many, one = _many(spark), _one(spark)
-    got = join_splitting_hot_keys(many, one, "k", "qk", how, share=share, min_rows=min_rows)
+    got = join_splitting_hot_keys(many, one, "k", "qk", how, share=share)
     want = many.join(one, many["k"] == one["qk"], how)
     assert got.columns == want.columns
     assert same_rows(rows_of(got), rows_of(want))
@@ -38,21 +38,20 @@ def test_equals_plain_join(spark, how, share, min_rows):
 
 def test_hot_keys_are_the_heavy_ones(spark):
     many = _many(spark)
-    assert {r[HOT_KEY] for r in hot_keys(many, "k", share=0.05, min_rows=100).collect()} == {5, 7}
-    assert {r[HOT_KEY] for r in hot_keys(many, "k", share=0.2, min_rows=100).collect()} == {5}
-    assert hot_keys(many, "k", share=0.05, min_rows=N).count() == 0
+    assert {r[HOT_KEY] for r in hot_keys(many, "k", share=0.05).collect()} == {5, 7}
+    assert {r[HOT_KEY] for r in hot_keys(many, "k", share=0.2).collect()} == {5}
 
 
 def test_hot_key_count_is_bounded_by_the_share(spark):
     # Every key holds the same share; none may exceed it, so none is hot.
     even = spark.range(0, 1000).select((F.col("id") % 10).alias("k"))
-    assert hot_keys(even, "k", share=0.1, min_rows=0).count() == 0
-    assert hot_keys(even, "k", share=0.099, min_rows=0).count() == 10
+    assert hot_keys(even, "k", share=0.1).count() == 0
+    assert hot_keys(even, "k", share=0.099).count() == 10
 
 
 def test_hot_rows_are_not_shuffled(spark):
     many, one = _many(spark), _one(spark)
-    df = join_splitting_hot_keys(many, one, "k", "qk", "inner", share=0.05, min_rows=100)
+    df = join_splitting_hot_keys(many, one, "k", "qk", "inner", share=0.05)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [k" in plan and "LeftSemi" in plan and "LeftAnti" in plan, plan
@@ -75,6 +74,6 @@ def test_weighing_keys_on_another_frame_keeps_the_result(spark, how):
     # of one row would before they are collapsed.
     many, one = _many(spark), _one(spark)
     copies = many.unionByName(many).unionByName(many)
-    got = join_splitting_hot_keys(many, one, "k", "qk", how, share=0.05, min_rows=100, weigh_on=copies)
+    got = join_splitting_hot_keys(many, one, "k", "qk", how, share=0.05, weigh_on=copies)
     want = many.join(one, many["k"] == one["qk"], how)
     assert same_rows(rows_of(got), rows_of(want))

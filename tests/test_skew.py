@@ -134,7 +134,7 @@ def test_default_threshold_report_is_not_empty(spark, hot_root):
     assert {r.tag for r in report if r.category.startswith("4.")} == {"pandas|python"}
 
 
-SPLIT = {"share": 0.05, "min_rows": 100}
+SPLIT = {"share": 0.05}
 
 SPLIT_CASES = [
     (lambda t: relations.answers_before_question(t.questions, t.answers, **SPLIT),
