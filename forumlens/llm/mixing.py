@@ -55,32 +55,37 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     own = ["size", "source_size", "target", "repeats", "extra_words", "taken"]
     hashed = F.xxhash64("doc_id", "size", F.lit(seed))
     sized = docs.drop(*own).withColumn("size", word_count(F.col("text"))) \
-        .withColumn("lot", F.pmod(hashed, F.lit(DRAWS)).cast("int"))
-    lots = sized.groupBy("source", "lot").agg(F.sum("size").alias("lot_size"))
+        .withColumn("_lot", F.pmod(hashed, F.lit(DRAWS)).cast("int"))
+    lots = sized.groupBy("source", "_lot").agg(F.sum("size").alias("lot_size"))
     sizes = lots.groupBy("source").agg(F.sum("lot_size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
     total = F.sum("source_size").over(Window.partitionBy()) * F.lit(share)
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
-    targets = source_targets(sizes, weight, total, max_epochs).withColumn("repeats", epochs) \
-        .withColumn("rest", F.col("target") - F.col("repeats") * F.col("source_size"))
-    drawn = _last_lots(lots, targets).withColumnRenamed("source", "of_source")
-    part = F.when(F.col("lot") < F.col("last_lot"), 1.0).when(F.col("lot") == F.col("last_lot"), F.col("part")).otherwise(0.0)
+    targets = source_targets(sizes, weight, total, max_epochs).withColumn("repeats", epochs)
+    drawn = _drawn_lots(lots, targets)
     chance = F.pmod(F.shiftright(hashed, 20), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    extra = F.least(F.floor(part * F.col("size") + chance), F.col("size"))
-    return (sized.join(drawn, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("extra_words", extra)
+    extra = F.least(F.floor(F.col("_part") * F.col("size") + chance), F.col("size"))
+    same_lot = F.col("source").eqNullSafe(F.col("_of_source")) & (F.col("_lot") == F.col("_of_lot"))
+    return (sized.join(drawn, same_lot).withColumn("extra_words", extra)
             .withColumn("taken", F.col("repeats") * F.col("size") + F.col("extra_words"))
             .select(*[c for c in docs.columns if c not in own], *own))
 
 
-def _last_lots(lots: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with the last lot that each source draws from, and the part taken of it."""
-    before = Window.partitionBy("source").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    sums = lots.withColumn("before", F.coalesce(F.sum("lot_size").over(before), F.lit(0))).withColumnRenamed("source", "s")
-    reached = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("lot_size"))
-    return (targets.join(sums, F.col("source").eqNullSafe(F.col("s")) & reached, "left")
-            .select("source", "source_size", "target", "repeats", F.coalesce("lot", F.lit(-1)).alias("last_lot"),
-                    F.coalesce((F.col("rest") - F.col("before")) / F.col("lot_size"), F.lit(0.0)).alias("part")))
+def _drawn_lots(lots: DataFrame, targets: DataFrame) -> DataFrame:
+    """The part, from 0 to 1, that the partial copy takes of each lot, with the figures of its source.
+
+    Documents look up their lot, not their source, so a source that holds most
+    of the corpus is spread over :data:`DRAWS` keys.
+    """
+    before = Window.partitionBy("source").orderBy("_lot").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lots.withColumn("before", F.coalesce(F.sum("lot_size").over(before), F.lit(0))) \
+        .withColumnsRenamed({"source": "_of_source", "_lot": "_of_lot"})
+    rest = F.col("target") - F.col("repeats") * F.col("source_size")
+    part = F.coalesce((rest - F.col("before")) / F.nullif("lot_size", F.lit(0)), F.lit(0.0))
+    return (sums.join(targets, F.col("_of_source").eqNullSafe(F.col("source")))
+            .select("_of_source", "_of_lot", "source_size", "target", "repeats",
+                    F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0)).alias("_part")))
 
 
 def mixed_texts(mix: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.components import components
 from forumlens.llm.words import mix, slices, span_hashes, window_starts, words_of
+from forumlens.operators.hotkeys import join_splitting_hot_keys
 
 #: Coordinates of a signature.
 COORDINATES = 64
@@ -120,37 +121,45 @@ def _confirmer(length: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def confirm(table: pa.Table) -> pa.Table:
         """Connect texts by the similarity of their full sets."""
         shingles, offsets = shingle_sets(table["text"], length)
-        right = np.flatnonzero(_set_ids(shingles, offsets) == table["set_id"].to_numpy())
-        if len(right) < 2:
-            return _pairs(right, iter(()))
+        right = _set_ids(shingles, offsets) == table["set_id"].to_numpy()
+        if not right.all():  # rows that repeat an id with another text
+            shingles, table = shingles[np.repeat(right, np.diff(offsets))], table.filter(pa.array(right))
+            offsets = np.concatenate([[0], np.cumsum(np.diff(offsets)[right])])
+        if table.num_rows < 2:
+            return _pairs(offsets, iter(()))
         values, places = np.unique(shingles, return_inverse=True)
         sizes = np.diff(offsets)
         marked = np.zeros(len(values), np.int64)
         common = np.bincount(places)
 
         def alike(k: int) -> np.ndarray:
-            own = places[offsets[right[k]]:offsets[right[k] + 1]]
+            own = places[offsets[k]:offsets[k + 1]]
             marked[own] = 1
-            shared = np.add.reduceat(marked[places], offsets[right])
+            shared = np.add.reduceat(marked[places], offsets[:-1])
             marked[own] = 0
-            return 100 * shared >= percent * (sizes[right] + sizes[right[k]] - shared)
+            return 100 * shared >= percent * (sizes + sizes[k] - shared)
 
-        typical = np.add.reduceat(common[places], offsets[right]) / sizes[right]
-        return _pairs(table["doc_id"].to_numpy()[right], _connect(len(right), int(typical.argmax()), alike))
+        typical = np.add.reduceat(common[places], offsets[:-1]) / sizes
+        return _pairs(table["doc_id"].to_numpy(), _connect(len(sizes), int(typical.argmax()), alike))
 
     return confirm
 
 
 def _tiled(groups: DataFrame, key: str) -> DataFrame:
-    """Groups too large for a task, cut into tiles; every two tiles of a group meet under one ``tile``."""
-    sizes = groups.groupBy(key).agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    """Groups too large for a task, cut into tiles; every two tiles of a group meet under one ``tile``.
+
+    ``groups`` has narrow rows (key, doc_id, n_shingles).  Members of a very
+    large group get their tile where they are read, not in one task.
+    """
+    groups = groups.checkpoint()
     tiles = F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("shingles") / TILE_SHINGLES)).cast("int")
+    sizes = (groups.groupBy(key).agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")).where("sets > 1")
+             .select(F.col(key).alias("group"), tiles.alias("tiles")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    tiled = (groups.join(sizes.where("sets > 1").select(key, tiles.alias("tiles")), key)
+    return (join_splitting_hot_keys(groups, sizes, key, "group")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumn("tile", F.struct(F.least(own, F.col("other")).alias("i"), F.greatest(own, F.col("other")).alias("j")))
-            .drop("tiles", "other"))
-    return tiled.repartition(key, "tile")  # the tiles of one group go to different tasks
+            .drop("group", "tiles", "other", "n_shingles"))
 
 
 def group_near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -168,13 +177,13 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, similarity: float =
         _signer(length), "doc_id long, n_shingles long, set_id long, signature array<int>").checkpoint()
     sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    posts = sets.select("doc_id", F.posexplode(F.slice("signature", 1, COORDINATES - AGREEING + 1)).alias("place", "value"))
+    posts = sets.select("doc_id", "n_shingles", F.posexplode(F.slice("signature", 1, COORDINATES - AGREEING + 1)).alias("place", "value"))
     leads = posts.groupBy("place", "value").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = posts.join(leads, ["place", "value"]).select("lead", "doc_id").distinct()
-    met = _tiled(members.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id"), "lead")
+    members = posts.join(leads, ["place", "value"]).select("lead", "doc_id", "n_shingles").distinct()
+    met = _tiled(members, "lead").join(sets.select("doc_id", "signature"), "doc_id").repartition("lead", "tile")
     candidates = components(met.groupBy("lead", "tile").applyInArrow(_candidates, "a long, b long"))
     groups = candidates.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "n_shingles", "set_id"), "doc_id")
-    texts = _tiled(groups, "component").join(docs.select("doc_id", "text"), "doc_id")
+    texts = _tiled(groups, "component").join(docs.select("doc_id", "text"), "doc_id").repartition("component", "tile")
     links = texts.groupBy("component", "tile").applyInArrow(_confirmer(length, percent), "a long, b long")
     return _with_components(signed.drop("signature"), sets.select("set_id", F.col("doc_id").alias("first_id")), components(links))
 
