@@ -9,10 +9,11 @@ under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.plans import (activity, engagement, integrity, layout, profiling, quality, relations, runner, tags,
                              tagstats, trends)
-from forumlens.session import run_folder
+from forumlens.session import job_folder, path_kind
 from forumlens.sources import sinks
 from forumlens.sources.schemas import TABLES
 from forumlens.sources.tables import ForumTables, table_path
@@ -34,16 +35,15 @@ def tag_combination_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_report(spark: SparkSession, root: str) -> DataFrame:
-    """The seven tag lists, also saved as CSV with a header under the shared folder."""
-    report = tags.tag_report(_t(spark, root).questions)
-    sinks.write_csv(report, run_folder(spark, "tag_report") + "/tag_report")
-    return report
+    """The seven tag lists, saved as one CSV file with a header and read back in order."""
+    report = tags.tag_report(_t(spark, root).questions).coalesce(1)
+    return sinks.csv_round_trip(report, job_folder(spark, "tag_report", root) + "/tag_report")
 
 
 def tag_report_since(spark: SparkSession, root: str) -> DataFrame:
     """The seven tag lists over all questions from 2010 to 2022 with at least two questions, saved as CSV and read back."""
-    report = tags.tag_report(_t(spark, root).questions, start="2010-01-01 00:00:00", end=tags.YEAR_2022[1], min_questions=1)
-    return sinks.csv_round_trip(report, run_folder(spark, "tag_report_since") + "/tag_report_since")
+    report = tags.tag_report(_t(spark, root).questions, start="2010-01-01 00:00:00", end=tags.YEAR_2022[1], min_questions=1).coalesce(1)
+    return sinks.csv_round_trip(report, job_folder(spark, "tag_report_since", root) + "/tag_report_since")
 
 
 def tag_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +61,10 @@ def yearly_tag_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_yoy_trend(spark: SparkSession, root: str) -> DataFrame:
-    """The yearly trend, also saved as CSV (null as an empty field) under the shared folder."""
+    """The yearly trend, saved as CSV (null as an empty field) and read back, newest year first."""
     trend = trends.tag_yoy_trend(_t(spark, root).questions)
-    sinks.write_csv(trend, run_folder(spark, "tag_yoy_trend") + "/tag_yoy_trend")
-    return trend
+    saved = sinks.csv_round_trip(trend, job_folder(spark, "tag_yoy_trend", root) + "/tag_yoy_trend")
+    return saved.orderBy(F.col("post_year").desc(), F.col("tag").asc())
 
 
 def tag_question_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -279,64 +279,66 @@ def questions_last_years(spark: SparkSession, root: str) -> DataFrame:
     return activity.questions_last_years(_t(spark, root).questions)
 
 
-# Layout, loads and exports.  Written tables go to a new folder under the
-# session's shared folder for every run.
+# Layout, loads and exports.  Each job keeps its tables in a folder of its own
+# for every data folder, and replaces or extends them when it runs again.
 
 def partitioned_rewrite(spark: SparkSession, root: str) -> DataFrame:
-    target = run_folder(spark, "partitioned_rewrite") + "/questions_by_day"
+    target = job_folder(spark, "partitioned_rewrite", root) + "/questions_by_day"
     layout.partitioned_rewrite(_t(spark, root).questions, target)
     return layout.read_partitioned(spark, target)
 
 
 def clustered_rewrite(spark: SparkSession, root: str) -> DataFrame:
-    target = run_folder(spark, "clustered_rewrite") + "/questions_by_day"
+    target = job_folder(spark, "clustered_rewrite", root) + "/questions_by_day"
     layout.clustered_rewrite(_t(spark, root).questions, target)
     return layout.read_partitioned(spark, target)
 
 
 def partition_audit(spark: SparkSession, root: str) -> DataFrame:
-    target = run_folder(spark, "partition_audit") + "/questions_by_day"
-    layout.partitioned_rewrite(_t(spark, root).questions, target)
+    """Rows per day of the copy that ``partitioned_rewrite`` keeps, which is written first if there is none."""
+    target = job_folder(spark, "partitioned_rewrite", root) + "/questions_by_day"
+    if not path_kind(spark, f"{target}/_SUCCESS"):
+        layout.partitioned_rewrite(_t(spark, root).questions, target)
     return layout.partition_audit(spark, target)
 
 
 def questions_load(spark: SparkSession, root: str) -> DataFrame:
-    staging = run_folder(spark, "questions_load") + "/questions_staging"
+    staging = job_folder(spark, "questions_load", root) + "/questions_staging"
     return layout.load_questions(spark, table_path(root, "posts_questions"), staging)
 
 
 def latest_question_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "latest_question_snapshots")
+    base = job_folder(spark, "latest_question_snapshots", root)
     return layout.resolve_snapshots(_t(spark, root).questions, f"{base}/questions_current",
                                     f"{base}/quarantine_null_id")
 
 
 def yearly_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per-year tag totals for 2008 to 2023, refreshed in one partition-overwriting write."""
-    table = run_folder(spark, "yearly_metrics_upsert") + "/yearly_tag_totals"
+    table = job_folder(spark, "yearly_metrics_upsert", root) + "/yearly_tag_totals"
     layout.upsert_years(_t(spark, root).questions, table, 2008, 2023)
     return layout.read_upserted(spark, table)
 
 
 def report_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    path = run_folder(spark, "report_csv_export") + "/tag_yoy_trend"
+    path = job_folder(spark, "report_csv_export", root) + "/tag_yoy_trend"
     return sinks.csv_round_trip(trends.tag_yoy_trend(_t(spark, root).questions), path)
 
 
 def inventory_json_export(spark: SparkSession, root: str) -> DataFrame:
-    path = run_folder(spark, "inventory_json_export") + "/column_inventory"
+    path = job_folder(spark, "inventory_json_export", root) + "/column_inventory"
     return sinks.json_round_trip(column_inventory(spark, root), path)
 
 
 def analysis_run(spark: SparkSession, root: str) -> DataFrame:
-    out = run_folder(spark, "analysis_run")
+    out = job_folder(spark, "analysis_run", root)
     return runner.analysis_run(spark, table_path(root, "posts_questions"), out)
 
 
 def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming totals over the question files until all have arrived."""
-    base = run_folder(spark, "tag_totals_stream")
-    source, glob = tag_totals_streaming.stream_source(root)
+    """Totals over all question files that have arrived; a further run reads only new files."""
+    base = job_folder(spark, "tag_totals_stream", root)
+    source, glob = tag_totals_streaming.stream_source(spark, root)
     query = tag_totals_streaming.start_tag_totals(spark, source, f"{base}/totals", f"{base}/checkpoint",
                                                   file_glob=glob)
     query.awaitTermination()

@@ -75,12 +75,8 @@ def top_askers(questions: DataFrame, users: DataFrame, k: int = 10, start=YEAR_2
                                                   F.countDistinct("id").alias("distinct_questions"))
     top = first_k(per_owner, "n_rows", False, k, tie_keys=("owner_user_id",))
     ranked = with_rank(top, [F.col("n_rows").desc(), F.col("owner_user_id").asc()])
-    # The winners (at most k rows) select their users rows with a broadcast
-    # semi join; user ids are unique, so at most k names are joined back.
-    winners = F.broadcast(ranked.select("owner_user_id"))
-    names = (users.select(F.col("id").alias("owner_user_id"), "display_name")
-                  .join(winners, "owner_user_id", "left_semi"))
-    return (ranked.join(F.broadcast(names), "owner_user_id", "left")
+    names = users.select(F.col("id").alias("owner_user_id"), "display_name")
+    return (ranked.join(names, "owner_user_id", "left")
                   .select("rank", "owner_user_id", "display_name", "n_rows", "distinct_questions"))
 
 

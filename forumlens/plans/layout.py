@@ -2,14 +2,11 @@
 resolution and per-year upserts.
 
 Rewrites read the source once and write Parquet partitioned by the UTC
-creation day.  Rows are first range-partitioned by day (then by a second
-key), so every task owns a contiguous run of days and writes one file per
-day it holds: the file count follows the data size, not the number of input
-splits times the days their late rows touch, and a very large day still
-spreads over several tasks through the second key.  The clustered rewrite
-uses (day, tags, id) as the range and sorts each task's rows by (day, tags),
-so the files of a day cover distinct, sorted ranges of tag strings and
-row-group statistics on ``tags`` can skip data.
+creation day.  Rows are rebalanced by day: small days share a task, and a day
+larger than the advisory partition size is split over several tasks whatever
+its keys are, so a question exported very often weighs on no single task.  The
+clustered rewrite also sorts each task's rows by (day, tags), so row-group
+statistics on ``tags`` can skip data.
 """
 
 from __future__ import annotations
@@ -40,7 +37,7 @@ def partitioned_rewrite(questions: DataFrame, target: str, since_ts=REWRITE_SINC
     """Write rows since ``since_ts`` to ``target`` partitioned by creation day, replacing it."""
     assert_not_source(questions, target)
     rows = with_creation_day(questions, ts, since_ts)
-    (rows.repartitionByRange(F.col(DAY), F.col("id"))
+    (rows.hint("rebalance", F.col(DAY))
          .write.mode("overwrite").partitionBy(DAY).parquet(target))
 
 
@@ -49,15 +46,14 @@ def clustered_rewrite(questions: DataFrame, target: str, since_ts=REWRITE_SINCE,
     """The partitioned rewrite, with rows ordered by ``cluster_by`` (nulls first) inside each day."""
     assert_not_source(questions, target)
     rows = with_creation_day(questions, ts, since_ts)
-    (rows.repartitionByRange(F.col(DAY), F.col(cluster_by).asc_nulls_first(), F.col("id"))
+    (rows.hint("rebalance", F.col(DAY))
          .sortWithinPartitions(F.col(DAY), F.col(cluster_by).asc_nulls_first())
          .write.mode("overwrite").partitionBy(DAY).parquet(target))
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A day-partitioned copy as written, with the partition column as a date."""
-    df = spark.read.parquet(path)
-    return df.withColumn(DAY, F.col(DAY).cast("date")) if DAY in df.columns else df
+def read_partitioned(spark: SparkSession, path: str, declared: StructType = POSTS_QUESTIONS) -> DataFrame:
+    """A day-partitioned copy of rows with the ``declared`` columns, plus the day; a copy without rows is empty."""
+    return spark.read.schema(StructType([*declared.fields, StructField(DAY, DateType())])).parquet(path)
 
 
 AUDIT_SCHEMA = StructType([StructField(DAY, DateType(), True), StructField("n_rows", LongType(), True)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -75,3 +76,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where job ``name`` keeps its tables for data folder ``source``.
+
+    It is the same at every call, so a job replaces, extends or resumes what it
+    wrote before, and no two data folders share one.  Sessions share it if
+    ``spark.checkpoint.dir`` is set.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder``, or null where nothing is; for any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(target):
+        return None
+    return "file" if storage.getFileStatus(target).isFile() else "folder"

@@ -12,13 +12,12 @@ in full: there is no event-time window or watermark.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.functions.tags import tag_pieces
+from forumlens.session import path_kind
 from forumlens.sources.schemas import POSTS_QUESTIONS
 
 TOTAL_COLUMNS = ["tag", "total_questions", "total_answers", "total_accepted"]
@@ -66,15 +65,14 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
     return versions.join(latest, "batch", "left_semi").select(*TOTAL_COLUMNS)
 
 
-def stream_source(root: str, table_name: str = "posts_questions") -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, root: str, table_name: str = "posts_questions") -> tuple[str, str | None]:
     """Folder and file filter that stream the files of one table in ``root``.
 
     A table stored as a single file is streamed from its folder with a file
     name filter; a table stored as a folder of files is streamed directly.
     """
     path = f"{root.rstrip('/')}/{table_name}.parquet"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
+    if path_kind(spark, path) == "file":
         return root, f"{table_name}.parquet"
     return path, None
 

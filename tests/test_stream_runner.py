@@ -41,8 +41,8 @@ def test_stream_restarts_from_checkpoint_without_loss_or_double_count(spark, odd
     assert same_rows(rows_of(got), rows_of(expected))
 
 
-def test_stream_source_for_single_file_table(odd):
-    folder, glob = tt.stream_source(odd)
+def test_stream_source_for_single_file_table(spark, odd):
+    folder, glob = tt.stream_source(spark, odd)
     assert folder == odd and glob == "posts_questions.parquet"
 
 
