@@ -123,37 +123,51 @@ def _hashed(page: Page) -> list[Element]:
     return [e for e in elements[1:] if e.digest]
 
 
-def _main_text(page: Page, template: set[int]) -> str:
-    """Blocks of the article, or of the whole page where it names none, joined by line breaks."""
-    elements = _hashed(page)
-    articles = {id(e) for e in elements if e.tag in ("article", "main") and not e.marked}
-    blocks: list[str] = []
+def _blocks(page: Page, template: set[int], articles: bool) -> list[tuple[str, bool]]:
+    """Blocks of text outside furniture and templates, each with whether it stands in an article.
+
+    Without ``articles``, elements that call themselves so are read like any other.
+    """
+    blocks: list[tuple[str, bool]] = []
     line: list[str] = []
+    in_line = False
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            blocks.append(text)
+            blocks.append((text, in_line))
 
-    todo: list[tuple] = [(page.root, not articles, False)]
+    todo: list[tuple] = [(page.root, False)]
     while todo:
-        item, wanted, in_article = todo.pop()
+        item, in_article = todo.pop()
         if isinstance(item, str):
-            if wanted:
-                line.append(item)
+            line.append(item)
+            in_line = in_article
             continue
         end_block()
         if item is None or item.marked or item.tag in FURNITURE:
             continue
-        own = id(item) in articles
+        own = articles and item.tag in ("article", "main")
         if item.digest in template and not own and not (in_article and item.tag in PROSE):
             continue
-        wanted, in_article = wanted or own, in_article or own
-        todo.append((None, False, False))
-        todo.extend((x, wanted, in_article) for x in reversed(item.content))
+        todo.append((None, False))
+        todo.extend((x, in_article or own) for x in reversed(item.content))
     end_block()
-    return "\n".join(blocks)
+    return blocks
+
+
+def _main_text(page: Page, template: set[int]) -> str:
+    """Blocks of the articles where these hold most of the text, or else of the whole page, joined by line breaks.
+
+    Teasers of other pages often call themselves articles too, beside a text that doesn't.
+    """
+    _hashed(page)
+    blocks = _blocks(page, template, True)
+    inside = [text for text, in_article in blocks if in_article]
+    if 2 * sum(map(len, inside)) > sum(len(text) for text, _ in blocks):
+        return "\n".join(inside)
+    return "\n".join(text for text, _ in (_blocks(page, template, False) if inside else blocks))
 
 
 def _element_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
