@@ -22,8 +22,8 @@ from forumlens.llm.words import Words, slices, span_hashes, split_words, text_by
 
 #: Part of an item's greatest possible score that a stretch of text must reach.
 THRESHOLD = 0.6
-#: Words in a shingle, and the share of a question's shingles and of an answer's words that must be found.
-SHINGLE, QUESTION_SHARE, ANSWER_SHARE = 5, 0.8, 0.5
+#: Words in a shingle at most, and the share of a question's shingles and of an answer's words that must be found.
+SHINGLE, QUESTION_SHARE, ANSWER_SHARE = 5, 0.5, 0.5
 #: Bytes of item texts in one index; more items make more indexes, each of which reads the documents once.
 INDEX_BYTES = 8_000_000
 #: Blocks of items in an index, at most.
@@ -43,7 +43,7 @@ class Index(NamedTuple):
     block_weights: np.ndarray  # greatest weight of each word in each block of items
     block_size: int
     stretch: int              # words of the longest item
-    questions: list[tuple[int, np.ndarray]]  # length of the shingles, which a short question sets, and shingles
+    questions: list[tuple[int, np.ndarray]]  # length of the shingles, and shingles
     answers: list[np.ndarray]
 
 
@@ -58,6 +58,11 @@ def _shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.unique(span_hashes(hashes, starts, starts + length))
 
 
+def _shingle_length(words: int) -> int:
+    """Words in a shingle of a question: so few that one changed word leaves half of the shingles whole."""
+    return min(SHINGLE, max(1, (words + 1) // 3))
+
+
 def build_indexes(ids: list[int], texts: list[str]) -> list[Index]:
     """Index test items, those of similar length together.  An item's last sentence is its answer."""
     words = _words(pa.array(texts, pa.string()))
@@ -84,8 +89,9 @@ def _index(ids: np.ndarray, texts: list[str], words: Words, own: np.ndarray, k1:
         body = texts[i].rstrip().rstrip(".!?")
         cut = max(body.rfind(mark) for mark in (". ", "? ", "! ", "\n"))
         last = len(_words(pa.array([body[cut + 1:]])).hashes) if cut >= 0 else 0
-        length = min(SHINGLE, len(span) - last)
-        questions.append((length, _shingles(span[:len(span) - last], length)) if length else (1, span[:0]))
+        question = span[:len(span) - last]
+        length = _shingle_length(len(question))
+        questions.append((length, _shingles(question, length)))
         answers.append(np.unique(span[len(span) - last:]))
     return Index(ids[own], terms, np.concatenate([[0], np.cumsum(spread)]), posting, weights, greatest, block_size,
                  int(sizes.max()), questions, answers)
