@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 #: One of these in an address rejects it.
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "onlyfans", "viagra", "cialis", "warez")
 #: Each of these may be harmless; several different ones reject an address.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "buy", "casino", "cheap", "crack", "dating",
-              "discount", "erotic", "farm", "free", "gambling", "hot", "keygen", "links", "loan", "loans", "naked",
-              "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "teen", "torrent", "track",
-              "tracker", "win", "x")
+SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "casino", "crack", "dating", "erotic", "gambling", "keygen",
+              "loan", "loans", "naked", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent")
+#: Everyday words, which say something only beside another term, as in ``cheap-pills``.
+EVERYDAY_TERMS = ("bonus", "buy", "cheap", "discount", "farm", "free", "hot", "links", "teen", "track", "tracker",
+                  "win", "x")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -43,39 +44,48 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def count_terms(strict: tuple[str, ...], soft: tuple[str, ...]):
-    """A function of host and path that counts their distinct strict and soft terms.
+def count_terms(strict: tuple[str, ...], soft: tuple[str, ...], everyday: tuple[str, ...] = ()):
+    """A function of an address that counts its distinct strict and soft terms.
 
     One pass of an Aho-Corasick automaton finds all terms.  A term counts where
     no letter or digit touches it, so ``cheap-pills`` holds two and ``essex``
-    none.  Percent escapes are decoded first; null has no terms.
+    none.  An everyday term counts as a soft one where a single character other
+    than ``/`` parts it from a strict or soft term.  Percent escapes are decoded
+    first; null has no terms.
     """
     def count(urls: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         terms = ahocorasick.Automaton()
-        for term in (*soft, *strict):
-            terms.add_word(term, (term, term in strict))
+        for kind, words in enumerate((everyday, soft, strict)):
+            for term in words:
+                terms.add_word(term, (term, kind))
         terms.make_automaton()
         for batch in urls:
             rows = []
             for url in batch:
                 text = unquote(url or "").lower()
-                hits = {found for end, found in terms.iter(text)
+                hits = [(end - len(term) + 1, end + 1, term, kind) for end, (term, kind) in terms.iter(text)
                         if not text[end + 1:end + 2].isalnum()
-                        and not text[max(0, end - len(found[0])):end - len(found[0]) + 1].isalnum()}
-                rows.append((sum(is_strict for _, is_strict in hits), sum(not is_strict for _, is_strict in hits)))
+                        and not text[max(0, end - len(term)):end - len(term) + 1].isalnum()]
+                # Places one character before and after each telling term.
+                near = {at for start, end, _, kind in hits if kind
+                        for at, gap in ((start - 1, start - 1), (end + 1, end)) if text[gap:gap + 1] != "/"}
+                found = {(term, kind) for start, end, term, kind in hits if kind or start in near or end in near}
+                n_strict = sum(kind == 2 for _, kind in found)
+                rows.append((n_strict, len(found) - n_strict))
             yield pd.DataFrame(rows, columns=["strict", "soft"])
 
     return F.pandas_udf(count, "strict int, soft int")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = (), strict: tuple[str, ...] = STRICT_TERMS,
-               soft: tuple[str, ...] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
+               soft: tuple[str, ...] = SOFT_TERMS, soft_limit: int = 2,
+               everyday: tuple[str, ...] = EVERYDAY_TERMS) -> DataFrame:
     """Allow or block every address in column ``url``.
 
     The longest fitting rule decides; where none fits, one strict term or
-    ``soft_limit`` different soft terms in host and path block; what follows
-    ``?`` or ``#`` tells how a page was reached, not what it holds.  Returns the columns of ``pages``
-    (less any named like the new ones) and ``host``, ``path``, ``rule``,
+    ``soft_limit`` different soft terms anywhere in the address block; what
+    follows ``?`` often picks the page's content.  Everyday terms count beside
+    others only.  Returns the columns of ``pages`` (less any named like the new ones) and ``host``, ``path``, ``rule``,
     ``verdict``, ``strict_hits`` and ``soft_hits``.  A null, empty or malformed
     address has an empty host and path, no rule and no terms, and is allowed.
     """
@@ -83,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = (), strict: tupl
     host, path = url_parts(F.col("url"))
     judged = pages.drop(*own).withColumns({"host": host, "path": path})
     judged = judged.withColumns({"_rule": longest_rule(F.col("host"), F.col("path"), list(rules)),
-                                 "_terms": count_terms(strict, soft)(F.concat("host", "path"))})
+                                 "_terms": count_terms(strict, soft, everyday)(F.when(F.col("host") != "", F.col("url")))})
     by_terms = F.when((F.col("_terms.strict") > 0) | (F.col("_terms.soft") >= soft_limit), "block").otherwise("allow")
     return judged.select(*[c for c in judged.columns if not c.startswith("_")], F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", by_terms).alias("verdict"),
