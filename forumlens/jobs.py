@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlens.plans import (activity, engagement, integrity, layout, profiling, quality, relations, runner, tags,
                              tagstats, trends)
-from forumlens.session import job_folder, path_kind
+from forumlens.session import file_versions, job_folder, path_kind, read_note, save_note
 from forumlens.sources import sinks
 from forumlens.sources.schemas import TABLES
 from forumlens.sources.tables import ForumTables, table_path
@@ -283,8 +283,11 @@ def questions_last_years(spark: SparkSession, root: str) -> DataFrame:
 # for every data folder, and replaces or extends them when it runs again.
 
 def partitioned_rewrite(spark: SparkSession, root: str) -> DataFrame:
-    target = job_folder(spark, "partitioned_rewrite", root) + "/questions_by_day"
+    base = job_folder(spark, "partitioned_rewrite", root)
+    target = f"{base}/questions_by_day"
+    files = file_versions(spark, table_path(root, "posts_questions"))
     layout.partitioned_rewrite(_t(spark, root).questions, target)
+    save_note(spark, f"{base}/source.json", files)
     return layout.read_partitioned(spark, target)
 
 
@@ -295,10 +298,12 @@ def clustered_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per day of the copy that ``partitioned_rewrite`` keeps, which is written first if there is none."""
-    target = job_folder(spark, "partitioned_rewrite", root) + "/questions_by_day"
-    if not path_kind(spark, f"{target}/_SUCCESS"):
-        layout.partitioned_rewrite(_t(spark, root).questions, target)
+    """Rows per day of the copy that ``partitioned_rewrite`` keeps, which is written first unless it holds the present files."""
+    base = job_folder(spark, "partitioned_rewrite", root)
+    target = f"{base}/questions_by_day"
+    files = file_versions(spark, table_path(root, "posts_questions"))
+    if not path_kind(spark, f"{target}/_SUCCESS") or read_note(spark, f"{base}/source.json") != files:
+        partitioned_rewrite(spark, root)
     return layout.partition_audit(spark, target)
 
 
@@ -336,8 +341,18 @@ def analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Totals over all question files that have arrived; a further run reads only new files."""
+    """Totals over all question files that have arrived; a further run reads only new files.
+
+    Where a file read before has changed or gone, the totals start anew in a folder of their own.
+    """
     base = job_folder(spark, "tag_totals_stream", root)
+    files = file_versions(spark, table_path(root, "posts_questions"))
+    note = read_note(spark, f"{base}/source.json")
+    start = note["start"] if note else int(path_kind(spark, f"{base}/checkpoint") is not None)
+    if note and any(files.get(name) != version for name, version in note["files"].items()):
+        start += 1
+    save_note(spark, f"{base}/source.json", {"start": start, "files": files})
+    base = f"{base}/start-{start}" if start else base
     source, glob = tag_totals_streaming.stream_source(spark, root)
     query = tag_totals_streaming.start_tag_totals(spark, source, f"{base}/totals", f"{base}/checkpoint",
                                                   file_glob=glob)

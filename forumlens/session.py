@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
@@ -96,3 +97,32 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not storage.exists(target):
         return None
     return "file" if storage.getFileStatus(target).isFile() else "folder"
+
+
+def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and time of change of the file ``path``, or of every file under the folder ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
+    found = {}
+    while files.hasNext():
+        file = files.next()
+        found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return found
+
+
+def save_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Keep ``note`` as JSON in the file ``path``, replacing it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(json.dumps(note).encode()))
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`save_note` kept at ``path``, or null where nothing is."""
+    if not path_kind(spark, path):
+        return None
+    text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    return json.loads(text) if text else None

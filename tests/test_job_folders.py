@@ -1,6 +1,7 @@
 """Jobs that keep tables replace, reuse and resume them at the next call."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -34,6 +35,17 @@ def test_rewrite_is_replaced_and_the_audit_reads_it(spark, odd):
     assert os.stat(success).st_mtime_ns == written
 
 
+def test_kept_results_follow_a_replaced_table(spark, scratch):
+    for n in (3, 5):
+        rows = [q(k, "a", creation_date=ts("2022-01-01 00:00:00")) for k in range(n)]
+        questions(spark, rows).coalesce(1).write.parquet(f"{scratch}/new-{n}")
+        part = next(f for f in os.listdir(f"{scratch}/new-{n}") if f.endswith(".parquet"))
+        shutil.copyfile(f"{scratch}/new-{n}/{part}", table_path(scratch, "posts_questions"))
+        for _ in range(2):
+            assert jobs.partition_audit(spark, scratch).agg(F.sum("n_rows")).first()[0] == n
+            assert jobs.tag_totals_stream(spark, scratch).first().total_questions == n
+
+
 def test_rewrite_without_rows_reads_back_empty(spark, odd, scratch):
     layout.clustered_rewrite(ForumTables(spark, odd).questions.where("false"), scratch + "/none")
     back = layout.read_partitioned(spark, scratch + "/none")
