@@ -2,7 +2,8 @@
 
 Pages of one site repeat their menus, notices and other furniture.  Every
 element of a page is hashed with all it holds, the hashes are counted per host,
-and elements that recur on many pages of a host are deleted with their content.
+and elements that recur on several pages of a host are deleted with their content.
+Pages are dealt into blocks, and a block learns only about elements it holds.
 What HTML itself names as furniture (navigation, footers, forms and so on) goes
 as well, so small sites are cleaned too.
 """
@@ -10,14 +11,15 @@ as well, so small sites are cleaned too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from html import unescape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from forumlens.llm.blocks import BLOCK_BYTES
 from forumlens.llm.url_filter import url_parts
 
 #: Elements without content.
@@ -38,6 +40,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 #: Elements that hold an article's own prose, which two articles may share; template counts don't delete them.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "li", "td", "th", "dt", "dd", "figcaption"}
+#: Prose and table rows of fewer characters, such as a heading "Introduction", recur on a large site by chance.
+BRIEF = 30
 #: Words in a class, id or role that mark furniture.
 MARKS = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|"
                    r"menu|modal|nav\w*|newsletter|notices?|outbrain|pager|pagination|popup|promo\w*|related|replies|"
@@ -57,10 +61,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 class Element:
     """An element of a page: blocks of text and elements in order."""
 
-    __slots__ = ("tag", "content", "marked", "digest")
+    __slots__ = ("tag", "content", "marked", "digest", "size")
 
     def __init__(self, tag: str, marked: bool):
-        self.tag, self.marked, self.content, self.digest = tag, marked, [], 0
+        self.tag, self.marked, self.content, self.digest, self.size = tag, marked, [], 0, 0
 
 
 class Page:
@@ -119,6 +123,7 @@ def _hashed(page: Page) -> list[Element]:
     for element in reversed(elements):
         parts = [x if isinstance(x, str) else f"<{x.tag} {x.digest}>" for x in element.content]
         text = " ".join("".join(parts).split())
+        element.size = sum(len(x.strip()) if isinstance(x, str) else x.size for x in element.content)
         element.digest = xxh3_64_intdigest(f"{element.tag}:{text}") - (1 << 63) if text else 0
     return [e for e in elements[1:] if e.digest]
 
@@ -158,11 +163,10 @@ def _blocks(page: Page, template: set[int], articles: bool) -> list[tuple[str, b
 
 
 def _main_text(page: Page, template: set[int]) -> str:
-    """Blocks of the articles where these hold most of the text, or else of the whole page, joined by line breaks.
+    """Text of a hashed page: blocks of the articles where these hold most of the text, or else of the whole page, joined by line breaks.
 
     Teasers of other pages often call themselves articles too, beside a text that doesn't.
     """
-    _hashed(page)
     blocks = _blocks(page, template, True)
     inside = [text for text, in_article in blocks if in_article]
     if 2 * sum(map(len, inside)) > sum(len(text) for text, _ in blocks):
@@ -170,36 +174,55 @@ def _main_text(page: Page, template: set[int]) -> str:
     return "\n".join(text for text, _ in (_blocks(page, template, False) if inside else blocks))
 
 
-def _element_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield pd.Series([sorted({e.digest for e in _hashed(Page(html or ""))}) for html in batch])
-
-
-def _texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for pages, templates in batches:
-        yield pd.Series([_main_text(Page(html or ""), set(() if template is None else template))
-                         for html, template in zip(pages, templates, strict=True)])
+def _key(host: str, digest: int) -> int:
+    """An element of a host; digest 0 stands for the host itself."""
+    return xxh3_64_intdigest(f"{host} {digest}") - (1 << 63)
 
 
 def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
     """The main text of every page of ``pages`` (url, html) in a new column ``text``.
 
     An element belongs to the template of its host where it recurs on at least
-    ``min_pages`` different pages and on ``min_share`` of the host's pages, so a
-    template has at most ``1 / min_share`` times the elements of a page.
+    ``min_pages`` different pages, however many the host has.  Brief prose recurs
+    by chance too, so it must also stand on ``min_share`` of the host's pages.
     Paragraphs and the like inside an article stay, since articles may quote
     the same words.  Character references are decoded, white space inside a
     block becomes one space, and blocks are joined by line breaks.  A null or
     empty page has an empty text; pages without a host count as one host.
-    Repeated pages count once.  Other columns are returned as they are.
+    Repeated pages count once towards ``min_pages``.  Other columns are returned as they are.
     """
-    pages = pages.drop("text").withColumn("_host", url_parts(F.col("url"))[0])
-    hashes = F.pandas_udf(_element_hashes, "array<long>")
-    page = F.xxhash64("html")
-    counts = (pages.select("_host", page.alias("page"), F.explode(hashes("html")).alias("digest")).distinct()
-              .groupBy("_host", "digest").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    sizes = pages.select("_host", page.alias("page")).distinct().groupBy("_host").agg(F.count("*").alias("pages"))
-    template = (counts.join(sizes, "_host").where(F.col("n") >= F.col("pages") * min_share)
-                .groupBy("_host").agg(F.collect_set("digest").alias("_template")))
-    texts = F.pandas_udf(_texts, "string")
-    return pages.join(template, "_host", "left").withColumn("text", texts("html", "_template")).drop("_host", "_template")
+    pages = pages.drop("text")
+    names = pages.columns
+    n = int((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    block = F.pmod(F.xxhash64("url", F.octet_length("html")), F.lit(n)).cast("int")
+    groups = (pages.withColumns({"_host": url_parts(F.col("url"))[0], "_block": block})
+              .withColumn("_host", F.coalesce("_host", F.lit(""))).repartition(n, "_block").groupBy("_block"))
+
+    def count(table: pa.Table) -> pa.Table:
+        """Elements of a block with up to ``min_pages`` of their pages; the first row has the number of all."""
+        found = defaultdict(set)
+        for host, html in set(zip(table["_host"].to_pylist(), table["html"].to_pylist(), strict=True)):
+            page = xxh3_64_intdigest(html or "") - (1 << 63)
+            for digest in {0, *(e.digest for e in _hashed(Page(html or "")))}:
+                found[_key(host, digest)].add(page)
+        rows = [(key, page, 0 if k else len(on)) for key, on in found.items() for k, page in enumerate(sorted(on)[:min_pages])]
+        keys, on, counts = zip(*rows, strict=True)
+        return pa.table({"_block": pa.array([table["_block"][0].as_py()] * len(rows), pa.int32()), "key": pa.array(keys, pa.int64()),
+                         "page": pa.array(on, pa.int64()), "n": pa.array(counts, pa.int64())})
+
+    def extract(table: pa.Table, template: pa.Table) -> pa.Table:
+        known = dict(zip(template["key"].to_pylist(), template["n"].to_pylist(), strict=True))
+        texts = []
+        for host, html in zip(table["_host"].to_pylist(), table["html"].to_pylist(), strict=True):
+            page = Page(html or "")
+            least = known.get(_key(host, 0), 0) * min_share
+            recurring = {e.digest for e in _hashed(page) if (on := known.get(_key(host, e.digest)))
+                         and (on >= least or e.size >= BRIEF or e.tag not in PROSE | {"tr"})}
+            texts.append(_main_text(page, recurring))
+        return table.select(names).append_column("text", pa.array(texts, pa.string()))
+
+    template = (groups.applyInArrow(count, "_block int, key long, page long, n long").groupBy("key")
+                .agg(F.sum("n").alias("n"), F.collect_set("page").alias("pages"), F.collect_set("_block").alias("blocks"))
+                .where(F.size("pages") >= min_pages).select(F.explode("blocks").alias("_block"), "key", "n").repartition(n, "_block"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields)
+    return groups.cogroup(template.groupBy("_block")).applyInArrow(extract, f"{schema}, text string")

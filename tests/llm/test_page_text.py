@@ -1,5 +1,6 @@
 """Main texts of small pages made up for the tests."""
 
+from forumlens.llm import page_text
 from forumlens.llm.page_text import main_texts
 
 BODY = "The body of this page is long enough to be told from its teasers."
@@ -16,3 +17,10 @@ def test_teasers_named_articles_do_not_replace_the_body(spark):
              ("http://a.org/3", f"<div>Beside it</div><article><p>{BODY}</p></article>")]
     assert texts(spark, pages) == {"http://a.org/1": f"{BODY}\nFirst teaser\nSecond teaser", "http://a.org/2": BODY,
                                    "http://a.org/3": BODY}
+
+
+def test_furniture_on_few_pages_of_a_large_host_goes(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BLOCK_BYTES", 3_000)
+    few = "<div>An advert in turn</div><h2>Introduction</h2>"
+    pages = [(f"http://a.org/{k}", f"{few if k < 6 else ''}<div>Text {k}</div>") for k in range(200)]
+    assert texts(spark, pages) == {url: f"Introduction\nText {k}" if k < 6 else f"Text {k}" for k, (url, _) in enumerate(pages)}
