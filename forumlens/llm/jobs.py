@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import fingerprints, licences, mixing, page_text, repeats, toxicity, url_filter
+from forumlens.llm import (fingerprints, licences, mixing, nearest, page_text, ranked_search, repeats, toxicity, url_filter,
+                            whitening)
 from forumlens.llm.decontamination import find_leaks
 from forumlens.llm.language_model import score_texts
 from forumlens.llm.near_duplicates import group_near_duplicates
@@ -85,3 +86,21 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, with their family."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return licences.find_notices(docs, licences.train(docs))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions of greatest variance, scaled to variance 1."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    return whitening.whiten(vectors, model).withColumn("identity_error", F.lit(whitening.identity_error(vectors, model)))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.find_nearest(vectors, F.col("vec_id") % 50 == 0, nearest.learn_parts(vectors))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each test item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
