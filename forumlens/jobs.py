@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.plans import (activity, engagement, integrity, layout, profiling, quality, relations, runner, tags,
-                             tagstats, trends)
+from forumlens.plans import (accounts, activity, askers, backlog, changes, ecosystems, engagement, helpers, history, integrity,
+                             layout, odds, posts, profiling, quality, relations, runner, tags, tagstats, trends)
 from forumlens.session import file_versions, job_folder, path_kind, read_note, save_note
 from forumlens.sources import sinks
 from forumlens.sources.schemas import TABLES
@@ -373,3 +373,92 @@ def commenter_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_retention(spark: SparkSession, root: str) -> DataFrame:
     return engagement.tag_retention(_t(spark, root).questions)
+
+
+# Posts, discussions and links as tables.
+
+def unified_posts(spark: SparkSession, root: str) -> DataFrame:
+    t, base = _t(spark, root), job_folder(spark, "unified_posts", root)
+    return posts.unified_posts(t.questions, t.answers, f"{base}/posts", f"{base}/quarantine_null_id")
+
+
+def question_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Every question with its answers and comments, written as a table of nested records and read back."""
+    t, target = _t(spark, root), job_folder(spark, "question_threads", root) + "/threads"
+    threads = posts.question_threads(t.questions, t.answers, t.comments)
+    threads.write.mode("overwrite").parquet(target)
+    return spark.read.schema(threads.schema).parquet(target)
+
+
+def question_tag_links(spark: SparkSession, root: str) -> DataFrame:
+    t, base = _t(spark, root), job_folder(spark, "question_tag_links", root)
+    return posts.question_tag_links(t.questions, t.tags, f"{base}/links", f"{base}/quarantine_unmatched")
+
+
+def question_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history over all exports loaded so far; the present one is added first, once."""
+    base = job_folder(spark, "question_history", root)
+    history.add_export(_t(spark, root).questions, f"{base}/versions")
+    return history.question_history(spark, f"{base}/versions", f"{base}/history")
+
+
+# Accounts.
+
+def account_engagement(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.account_engagement(t.users, t.questions, t.answers, t.comments)
+
+
+def contributor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.contributor_sessions(t.questions, t.answers, t.comments)
+
+
+def tag_experts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.tag_experts(t.questions, t.answers)
+
+
+def asker_track_record(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.asker_track_record(t.questions, t.answers)
+
+
+def helper_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return helpers.helper_rank(t.questions, t.answers)
+
+
+def distinct_askers(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly and yearly askers from the daily summaries, which are stored first."""
+    table = job_folder(spark, "distinct_askers", root) + "/askers_by_day"
+    askers.store_summaries(_t(spark, root).questions, table)
+    return askers.distinct_askers(askers.read_summaries(spark, table))
+
+
+# Outcomes.
+
+def open_questions_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return backlog.open_questions_daily(t.questions, t.answers)
+
+
+def approval_odds_model(spark: SparkSession, root: str) -> DataFrame:
+    return odds.approval_odds_model(_t(spark, root).questions)
+
+
+def approval_yoy_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.approval_yoy_trend(_t(spark, root).questions)
+
+
+def tag_ecosystems(spark: SparkSession, root: str) -> DataFrame:
+    return ecosystems.tag_ecosystems(_t(spark, root).questions)
+
+
+def tag_stacks(spark: SparkSession, root: str) -> DataFrame:
+    return ecosystems.tag_stacks(_t(spark, root).questions)
+
+
+def report_change_check(spark: SparkSession, root: str) -> DataFrame:
+    """What replacing the quality drivers as first written by the present ones changes."""
+    return changes.changed_rows(quality_drivers_as_written(spark, root), quality_drivers(spark, root), quality.FEATURES)

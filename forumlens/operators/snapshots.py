@@ -39,3 +39,19 @@ def latest_question_fields(questions: DataFrame, fields: list[str]) -> DataFrame
     """
     cols = ["id", *SNAPSHOT_ORDER, *[f for f in fields if f not in SNAPSHOT_ORDER and f != "id"]]
     return latest_rows(questions.select(*cols)).select("id", *[f for f in fields if f != "id"])
+
+
+def latest_fields(rows: DataFrame, fields: list[str], key: str = "id", order: tuple[str, ...] = SNAPSHOT_ORDER) -> DataFrame:
+    """``latest_rows(rows, key, order)`` reduced to ``key`` and ``fields``, without moving the other columns.
+
+    The keys in ``order`` settle nearly every choice.  Where rows tie in them and
+    differ in ``fields``, and only there, whole rows are compared.
+    """
+    mark = F.xxhash64(*fields, *[F.col(f).isNull() for f in fields])
+    keys = [F.col(c).alias(f"_{i}") for i, c in enumerate(order)]
+    tops = (rows.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.max(F.struct(*keys, mark.alias("mark"), *fields)).alias("_top"),
+                     F.max(F.struct(*keys, F.bitwise_not(mark).alias("mark"))).alias("_other")))
+    alike = F.col("_top.mark") == F.bitwise_not(F.col("_other.mark"))
+    tied = latest_rows(rows.join(tops.where(~alike).select(key), key, "left_semi").select(*rows.columns), key, order)
+    return tops.where(alike).select(key, *[F.col("_top")[f].alias(f) for f in fields]).unionByName(tied.select(key, *fields))

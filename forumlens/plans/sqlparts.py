@@ -42,3 +42,19 @@ def round_signed(num: str, den: str) -> str:
     n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
     return (f"CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN NULL "
             f"ELSE sign({n}) * CAST((abs({n}) * 200 + ({d})) // (2 * ({d})) AS DOUBLE) / 100.0 END")
+
+
+def whole_number(col: str) -> str:
+    """The number that a text spells with digits and an optional minus sign; null for other text and beyond 64 bits."""
+    return f"CASE WHEN regexp_full_match({col}, '-?[0-9]+') THEN TRY_CAST({col} AS BIGINT) END"
+
+
+#: Which row of a question id comes first.
+QUESTION_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "last_activity_date", "score", "view_count", "comment_count", "title", "body", "accepted_answer_id", "answer_count",
+    "community_owned_date", "creation_date", "favorite_count", "last_edit_date", "last_editor_display_name",
+    "last_editor_user_id", "owner_display_name", "owner_user_id", whole_number("parent_id"), "tags"))
+
+#: Common table expression ``current``: the row that stands for each question id.
+CURRENT_QUESTIONS = f"""
+current AS (SELECT * FROM posts_questions WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {QUESTION_ORDER}) = 1)"""

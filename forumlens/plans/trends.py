@@ -64,6 +64,21 @@ def tag_yoy_trend(questions: DataFrame, tags=TREND_TAGS, start=YEARS_2012_2022[0
                 .orderBy(F.col("post_year").desc(), F.col("tag").asc()))
 
 
+def approval_yoy_trend(questions: DataFrame, tags=TREND_TAGS, start=YEARS_2012_2022[0],
+                       end=YEARS_2012_2022[1]) -> DataFrame:
+    """Yearly approval rate in percent and its growth over the tag's previous existing year.
+
+    Growth comes from unrounded rates.  Ordered by year descending, then tag.
+    """
+    by_tag = Window.partitionBy("tag").orderBy("post_year")
+    prev = _yearly_sums(questions, tags, start, end).select(
+        "*", F.lag("accepted").over(by_tag).alias("prev_accepted"), F.lag("total_questions").over(by_tag).alias("prev_questions"))
+    return (prev.select("post_year", "tag", "total_questions",
+                        rounded_pct("accepted", "total_questions").alias("approved_rate_pct"),
+                        rounded_growth_pct("accepted", "total_questions", "prev_accepted", "prev_questions").alias("approval_yoy_growth_pct"))
+                .orderBy(F.col("post_year").desc(), F.col("tag").asc()))
+
+
 def _tag_year_counts(questions: DataFrame, window: tuple | None) -> DataFrame:
     rows = questions.where(F.col("creation_date").isNotNull())
     if window is not None:
@@ -157,6 +172,16 @@ SELECT post_year, tag, CAST(total_questions AS BIGINT) AS total_questions,
 FROM p ORDER BY post_year DESC, tag ASC
 """
 
+APPROVAL_YOY_TREND_SQL = f"""
+WITH s AS ({_YEARLY_SUMS_SQL}),
+p AS (SELECT *, lag(accepted) OVER w AS pa, lag(total_questions) OVER w AS pq FROM s WINDOW w AS (PARTITION BY tag ORDER BY post_year))
+SELECT post_year, tag, CAST(total_questions AS BIGINT) AS total_questions, {round_pct('accepted', 'total_questions')} AS approved_rate_pct,
+       CASE WHEN pq > 0 AND total_questions > 0 AND pa > 0
+            THEN {round_signed('100 * (CAST(accepted AS HUGEINT) * pq - CAST(pa AS HUGEINT) * total_questions)',
+                               'CAST(total_questions AS HUGEINT) * pa')} END AS approval_yoy_growth_pct
+FROM p ORDER BY post_year DESC, tag
+"""
+
 _TAG_YEAR_SQL = f"""
   SELECT tag, {sql_year()} AS post_year, count(id) AS total_questions
   FROM (SELECT id, creation_date, unnest(string_split(tags, '|')) AS tag FROM posts_questions

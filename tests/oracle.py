@@ -18,7 +18,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    return v
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    return tuple(map(_norm, v)) if isinstance(v, (list, tuple)) else v
 
 
 def _close(a, b) -> bool:
