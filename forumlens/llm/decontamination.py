@@ -22,8 +22,9 @@ from forumlens.llm.words import Words, slices, span_hashes, split_words, text_by
 
 #: Part of an item's greatest possible score that a stretch of text must reach.
 THRESHOLD = 0.6
-#: Words in a shingle at most, and the share of a question's shingles and of an answer's words that must be found.
-SHINGLE, QUESTION_SHARE, ANSWER_SHARE = 5, 0.5, 0.5
+#: Words in a shingle, and the share of a question's shingles and of an answer's words that must be found.  A question
+#: too short for shingles that survive a change must stand there word by word, with one edit from ``EDITED`` words on.
+SHINGLE, QUESTION_SHARE, ANSWER_SHARE, EDITED = 5, 0.5, 0.5, 5
 #: Bytes of item texts in one index; more items make more indexes, each of which reads the documents once.
 INDEX_BYTES = 8_000_000
 #: Blocks of items in an index, at most.
@@ -43,7 +44,7 @@ class Index(NamedTuple):
     block_weights: np.ndarray  # greatest weight of each word in each block of items
     block_size: int
     stretch: int              # words of the longest item
-    questions: list[tuple[int, np.ndarray]]  # length of the shingles, and shingles
+    questions: list[np.ndarray]  # words of each, in order
     answers: list[np.ndarray]
 
 
@@ -58,9 +59,25 @@ def _shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.unique(span_hashes(hashes, starts, starts + length))
 
 
-def _shingle_length(words: int) -> int:
-    """Words in a shingle of a question: so few that one changed word leaves half of the shingles whole."""
-    return min(SHINGLE, max(1, (words + 1) // 3))
+def _question_share(question: np.ndarray, span: np.ndarray) -> tuple[float, bool]:
+    """The share of a question that stands in ``span``, and whether that is enough."""
+    if len(question) >= 3 * SHINGLE - 2:
+        share = _share(_shingles(question, SHINGLE), _shingles(span, SHINGLE))
+        return share, share >= QUESTION_SHARE
+    found = _in_order(question, span)
+    return found / max(len(question), 1), found >= len(question) - (len(question) >= EDITED)
+
+
+def _in_order(words: np.ndarray, span: np.ndarray) -> int:
+    """Most of ``words`` that stand in ``span`` in order and without a gap, but for one word more or less at one place."""
+    n = len(words)
+    ends = np.zeros(n + 1, bool)
+    at = np.arange(len(span) + n + 1)[:, None] + np.arange(n)
+    there = np.concatenate([ends[:n], np.ones(len(span), bool), ends[:n], ends[:n]])
+    equal = np.concatenate([ends[:n], span, ends[:n], ends[:n]]).astype(np.uint64)[at] == words
+    before = np.cumsum(np.pad(equal & there[at], ((1, 1), (1, 0))), axis=1)
+    after = before[:, -1:] - before
+    return int(max((before[1:-1] + after[1 + step:len(after) - 1 + step]).max(initial=0) for step in (-1, 0, 1)))
 
 
 def build_indexes(ids: list[int], texts: list[str]) -> list[Index]:
@@ -89,9 +106,7 @@ def _index(ids: np.ndarray, texts: list[str], words: Words, own: np.ndarray, k1:
         body = texts[i].rstrip().rstrip(".!?")
         cut = max(body.rfind(mark) for mark in (". ", "? ", "! ", "\n"))
         last = len(_words(pa.array([body[cut + 1:]])).hashes) if cut >= 0 else 0
-        question = span[:len(span) - last]
-        length = _shingle_length(len(question))
-        questions.append((length, _shingles(question, length)))
+        questions.append(span[:len(span) - last])
         answers.append(np.unique(span[len(span) - last:]))
     return Index(ids[own], terms, np.concatenate([[0], np.cumsum(spread)]), posting, weights, greatest, block_size,
                  int(sizes.max()), questions, answers)
@@ -127,9 +142,8 @@ def search(texts: pa.ChunkedArray, index: Index) -> Iterator[tuple[int, int, flo
         begin = words.offsets[owner[at]] + (at - first[owner[at]]) * index.stretch
         for item in np.flatnonzero(scores >= THRESHOLD).tolist():
             span = words.hashes[begin:min(begin + 2 * index.stretch, words.offsets[owner[at] + 1])]
-            length, shingles = index.questions[item]
-            question, answer = _share(shingles, _shingles(span, length)), _share(index.answers[item], span)
-            if question >= QUESTION_SHARE and answer >= ANSWER_SHARE:
+            (question, enough), answer = _question_share(index.questions[item], span), _share(index.answers[item], span)
+            if enough and answer >= ANSWER_SHARE:
                 yield int(owner[at]), int(index.items[item]), float(scores[item]), question, answer
 
 

@@ -5,7 +5,7 @@ element of a page is hashed with all it holds, the hashes are counted per host,
 and elements that recur on several pages of a host are deleted with their content.
 Pages are dealt into blocks, and a block learns only about elements it holds.
 What HTML itself names as furniture (navigation, footers, forms and so on) goes
-as well, so small sites are cleaned too.
+as well, so small sites are cleaned too; a form around most of the page stays.
 """
 
 from __future__ import annotations
@@ -42,16 +42,21 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "li", "td", "th", "dt", "dd", "figcaption"}
 #: Prose and table rows of fewer characters, such as a heading "Introduction", recur on a large site by chance.
 BRIEF = 30
-#: Words in a class, id or role that mark furniture.
-MARKS = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|"
-                   r"menu|modal|nav\w*|newsletter|notices?|outbrain|pager|pagination|popup|promo\w*|related|replies|"
-                   r"respond|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?![a-z])")
+#: A class, id or role that marks furniture.  The whole name must match: "comments-open" or "no-sidebar" tells of a layout.
+MARKS = re.compile(r"(?:(?:site|page|post|entry|article|blog|main|global|top|bottom|left|right|primary|secondary|mobile|js|wp|user|reader)[-_]?)*"
+                   r"(?:ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|"
+                   r"navigation|newsletter|notices?|outbrain|pager|pagination|popup|promo|promotion|promoted|related|replies|respond|share|sharing|sidebar|"
+                   r"skip|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)"
+                   r"(?:[-_]?(?:\d+|area|banner|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|media|menu|nav|notice|outer|"
+                   r"posts?|right|section|slot|thread|top|unit|wrap|wrapper))*")
+#: A page of which less than this share is left without its site's template is a copy of other pages, so all of it stays.
+COPY_SHARE = 0.2
 
 
 #: Parts of a page.  Comments, elements whose content isn't text, and furniture without an element of its own kind
 #: inside are skipped whole.
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|noscript|template|textarea|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
-                   | <(?P<part>head|nav|header|footer|aside|form)\b[^>]*+>(?:[^<]++|<(?!/?(?P=part)\b))*+</(?P=part)\s*>
+                   | <(?P<part>head|nav|header|footer|aside)\b[^>]*+>(?:[^<]++|<(?!/?(?P=part)\b))*+</(?P=part)\s*>
                    | <(?P<start>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)> | </(?P<end>[a-z][^\s/>]*+)[^>]*+>
                    | <[!?/a-z][^>]*+> | (?P<text>[^<]++|<)""", re.S | re.I | re.X)
 #: Values of the attributes that name an element's role.
@@ -94,8 +99,8 @@ class Page:
             self._end({"p"}, ENDS_PARAGRAPH - {"p"})
         elif tag in SIBLINGS:
             self._end(SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
-        names = " ".join(NAMES.findall(attributes)).lower() if attributes else ""
-        element = Element(tag, bool(names and MARKS.search(names)))
+        names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)).lower().split() if attributes else []
+        element = Element(tag, any(map(MARKS.fullmatch, names)))
         self.open[-1].content.append(element)
         self.open.append(element)
 
@@ -151,7 +156,7 @@ def _blocks(page: Page, template: set[int], articles: bool) -> list[tuple[str, b
             in_line = in_article
             continue
         end_block()
-        if item is None or item.marked or item.tag in FURNITURE:
+        if item is None or item.marked or item.tag in FURNITURE and not (item.tag == "form" and 2 * item.size > page.root.size):
             continue
         own = articles and item.tag in ("article", "main")
         if item.digest in template and not own and not (in_article and item.tag in PROSE):
@@ -163,6 +168,13 @@ def _blocks(page: Page, template: set[int], articles: bool) -> list[tuple[str, b
 
 
 def _main_text(page: Page, template: set[int]) -> str:
+    """Text of a hashed page without the site's ``template``, unless hardly any is left."""
+    text = _text(page, template)
+    whole = _text(page, set()) if template else text
+    return text if len(text) >= COPY_SHARE * len(whole) else whole
+
+
+def _text(page: Page, template: set[int]) -> str:
     """Text of a hashed page: blocks of the articles where these hold most of the text, or else of the whole page, joined by line breaks.
 
     Teasers of other pages often call themselves articles too, beside a text that doesn't.
@@ -186,7 +198,7 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) ->
     ``min_pages`` different pages, however many the host has.  Brief prose recurs
     by chance too, so it must also stand on ``min_share`` of the host's pages.
     Paragraphs and the like inside an article stay, since articles may quote
-    the same words.  Character references are decoded, white space inside a
+    the same words, and so does a page served under many addresses.  Character references are decoded, white space inside a
     block becomes one space, and blocks are joined by line breaks.  A null or
     empty page has an empty text; pages without a host count as one host.
     Repeated pages count once towards ``min_pages``.  Other columns are returned as they are.
