@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.operators.components import components
 from forumlens.llm.words import mix, slices, span_hashes, window_starts, words_of
+from forumlens.operators.components import components
 from forumlens.operators.hotkeys import join_splitting_hot_keys
+from forumlens.session import shared_dir
 
 #: Coordinates of a signature.
 COORDINATES = 64
@@ -173,6 +174,7 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, similarity: float =
     its group.
     """
     percent = round(100 * similarity)
+    shared_dir(docs.sparkSession)
     signed = docs.select("doc_id", "text").mapInArrow(
         _signer(length), "doc_id long, n_shingles long, set_id long, signature array<int>").checkpoint()
     sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")

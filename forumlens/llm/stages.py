@@ -16,10 +16,20 @@ from forumlens.llm.near_duplicates import group_near_duplicates
 from forumlens.llm.repeats import remove_repeats
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one column with all others, so that none clashes with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c != "text"]).alias("aside"))
+
+
+def _back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of :func:`_aside` with the columns of ``docs`` again."""
+    return rows.select(*[F.col("text" if c == "text" else f"aside.c{k}").alias(c) for k, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier trained on the folder's ``labels`` finds toxic."""
     model = toxicity.train(toxicity.labelled(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return _back(toxicity.score(_aside(docs), model).where("toxicity < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +50,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Untouched documents keep their text as it was.
     """
-    cut = remove_repeats(docs, length=50)
+    cut = remove_repeats(_aside(docs), length=50)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    kept = cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    kept = _back(cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text), docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,14 +10,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One of these in an address rejects it.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "onlyfans", "viagra", "cialis", "warez")
+#: One of these in an address rejects it; those of :data:`PREFIX` letters and more also where a longer word begins with them.
+STRICT_TERMS = ("porn", "porno", "pornhub", "pornstar", "porntube", "xxx", "xnxx", "xvideos", "xhamster", "hentai", "camgirl", "escorts", "onlyfans",
+                "sexcam", "sexchat", "sexshop", "viagra", "cialis", "warez", "nutten", "putas")
+PREFIX = 5
 #: Each of these may be harmless; several different ones reject an address.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "casino", "crack", "dating", "erotic", "gambling", "keygen",
-              "loan", "loans", "naked", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent")
+SOFT_TERMS = ("ad", "adult", "bet", "betting", "casino", "crack", "dating", "erotic", "escort", "gambling", "keygen", "loan", "naked",
+              "nude", "pharmacy", "pill", "poker", "sexy", "slot", "spam", "torrent",
+              "erotik", "glücksspiel", "kasino", "kredit", "nackt", "wetten",                     # German
+              "apuesta", "desnuda", "erotico", "farmacia", "prestamo", "tragamonedas",            # Spanish
+              "crédit", "érotique", "machine-a-sous", "nue", "paris-sportif", "pharmacie")        # French
 #: Everyday words, which say something only beside another term, as in ``cheap-pills``.
-EVERYDAY_TERMS = ("bonus", "buy", "cheap", "discount", "farm", "free", "hot", "links", "teen", "track", "tracker",
-                  "win", "x")
+EVERYDAY_TERMS = ("bonus", "buy", "cheap", "discount", "farm", "free", "hot", "link", "sex", "teen", "track", "tracker",
+                  "win", "x", "billig", "gratis", "gratuit")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -47,9 +52,9 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 def count_terms(strict: tuple[str, ...], soft: tuple[str, ...], everyday: tuple[str, ...] = ()):
     """A function of an address that counts its distinct strict and soft terms.
 
-    One pass of an Aho-Corasick automaton finds all terms.  A term counts where
-    no letter or digit touches it, so ``cheap-pills`` holds two and ``essex``
-    none.  An everyday term counts as a soft one where a single character other
+    One pass of an Aho-Corasick automaton finds all terms.  A soft term counts
+    where no letter or digit touches it but a plural s, so ``cheap-pills`` holds
+    two and ``essex`` none; long strict ones may also begin a word.  An everyday term counts as a soft one where a single character other
     than ``/`` parts it from a strict or soft term.  Percent escapes are decoded
     first; null has no terms.
     """
@@ -63,9 +68,12 @@ def count_terms(strict: tuple[str, ...], soft: tuple[str, ...], everyday: tuple[
             rows = []
             for url in batch:
                 text = unquote(url or "").lower()
-                hits = [(end - len(term) + 1, end + 1, term, kind) for end, (term, kind) in terms.iter(text)
-                        if not text[end + 1:end + 2].isalnum()
-                        and not text[max(0, end - len(term)):end - len(term) + 1].isalnum()]
+                hits = []
+                for last, (term, kind) in terms.iter(text):
+                    start, end = last - len(term) + 1, last + 1
+                    end += text[end:end + 1] == "s" and not text[end + 1:end + 2].isalnum()
+                    if not text[max(0, start - 1):start].isalnum() and (not text[end:end + 1].isalnum() or kind == 2 and len(term) >= PREFIX):
+                        hits.append((start, end, term, kind))
                 # Places one character before and after each telling term.
                 near = {at for start, end, _, kind in hits if kind
                         for at, gap in ((start - 1, start - 1), (end + 1, end)) if text[gap:gap + 1] != "/"}
@@ -95,6 +103,6 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = (), strict: tupl
     judged = judged.withColumns({"_rule": longest_rule(F.col("host"), F.col("path"), list(rules)),
                                  "_terms": count_terms(strict, soft, everyday)(F.when(F.col("host") != "", F.col("url")))})
     by_terms = F.when((F.col("_terms.strict") > 0) | (F.col("_terms.soft") >= soft_limit), "block").otherwise("allow")
-    return judged.select(*[c for c in judged.columns if not c.startswith("_")], F.col("_rule.rule").alias("rule"),
+    return judged.select(*judged.drop("_rule", "_terms").columns, F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", by_terms).alias("verdict"),
                          F.col("_terms.strict").alias("strict_hits"), F.col("_terms.soft").alias("soft_hits"))
