@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one in five is held out from training."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.train(toxicity.labelled(docs, table(spark, folder, "labels")).where(~held_out))
+    model = toxicity.train(toxicity.labelled(docs, table(spark, folder, "labels").where(~held_out)))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

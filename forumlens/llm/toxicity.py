@@ -86,9 +86,7 @@ def train(texts: DataFrame, max_texts: int = TRAINING_TEXTS, features: int = FEA
     classes, every score is the share of toxic texts (one half if there are none).
     """
     texts = texts.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long"))
-    total = texts.count()
-    if total > max_texts:
-        texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(max_texts / total * (1 << 30)))
+    texts = _drawn(texts, texts.count(), max_texts)
     toxic, other = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, other = toxic or 0, other or 0
     if not toxic or not other:
@@ -169,6 +167,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(judge, f"{schema}toxicity double")
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of ``docs`` that ``labels`` (doc_id, toxic) marks, as :func:`train` takes them."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
+def labelled(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """Texts of ``docs`` that ``labels`` (doc_id, toxic 0/1) marks, as :func:`train` takes them.
+
+    Of more than ``max_texts`` labels about that many are drawn by a hash before
+    their texts are looked up.  So few are sent to the texts, which stay where
+    they are read.  An id with both labels counts as toxic.
+    """
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    chosen = _drawn(labels, labels.count(), max_texts).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _drawn(rows: DataFrame, total: int, most: int) -> DataFrame:
+    """About ``most`` of ``total`` rows, by a hash of the id; all if there are no more."""
+    return rows if total <= most else rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(most / total * (1 << 30)))
