@@ -8,15 +8,18 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.plans import (accounts, activity, askers, backlog, changes, ecosystems, engagement, helpers, history, integrity,
                              layout, odds, posts, profiling, quality, relations, runner, tags, tagstats, trends)
-from forumlens.session import file_versions, job_folder, path_kind, read_note, save_note
+from forumlens.session import file_versions, files_digest, job_folder, path_kind, read_note, save_note
 from forumlens.sources import sinks
 from forumlens.sources.schemas import TABLES
 from forumlens.sources.tables import ForumTables, table_path
+from forumlens.streaming import question_states
 from forumlens.streaming import tag_totals as tag_totals_streaming
 
 
@@ -285,9 +288,9 @@ def questions_last_years(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_rewrite(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, "partitioned_rewrite", root)
     target = f"{base}/questions_by_day"
-    files = file_versions(spark, table_path(root, "posts_questions"))
+    files = files_digest(file_versions(spark, table_path(root, "posts_questions")))
     layout.partitioned_rewrite(_t(spark, root).questions, target)
-    save_note(spark, f"{base}/source.json", files)
+    save_note(spark, f"{base}/source.json", {"files": files})
     return layout.read_partitioned(spark, target)
 
 
@@ -301,8 +304,8 @@ def partition_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows per day of the copy that ``partitioned_rewrite`` keeps, which is written first unless it holds the present files."""
     base = job_folder(spark, "partitioned_rewrite", root)
     target = f"{base}/questions_by_day"
-    files = file_versions(spark, table_path(root, "posts_questions"))
-    if not path_kind(spark, f"{target}/_SUCCESS") or read_note(spark, f"{base}/source.json") != files:
+    files = files_digest(file_versions(spark, table_path(root, "posts_questions")))
+    if not path_kind(spark, f"{target}/_SUCCESS") or read_note(spark, f"{base}/source.json") != {"files": files}:
         partitioned_rewrite(spark, root)
     return layout.partition_audit(spark, target)
 
@@ -340,19 +343,28 @@ def analysis_run(spark: SparkSession, root: str) -> DataFrame:
     return runner.analysis_run(spark, table_path(root, "posts_questions"), out)
 
 
-def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Totals over all question files that have arrived; a further run reads only new files.
+def _stream_folder(spark: SparkSession, root: str, name: str, tables: list[str]) -> str:
+    """Where stream ``name`` keeps its checkpoint and results for the ``tables`` of ``root``.
 
-    Where a file read before has changed or gone, the totals start anew in a folder of their own.
+    It stays the same while files arrive or are archived.  Where a file read
+    before has changed, the stream starts anew in another folder.
     """
-    base = job_folder(spark, "tag_totals_stream", root)
-    files = file_versions(spark, table_path(root, "posts_questions"))
-    note = read_note(spark, f"{base}/source.json")
-    start = note["start"] if note else int(path_kind(spark, f"{base}/checkpoint") is not None)
-    if note and any(files.get(name) != version for name, version in note["files"].items()):
-        start += 1
-    save_note(spark, f"{base}/source.json", {"start": start, "files": files})
-    base = f"{base}/start-{start}" if start else base
+    base = job_folder(spark, name, root)
+    files = reduce(DataFrame.unionByName, [file_versions(spark, table_path(root, t)) for t in tables])
+    note = read_note(spark, f"{base}/source.json") or {"start": 0, "files": None}
+    if note["files"]:
+        known = spark.read.parquet(f"{base}/{note['files']}")
+        changed = known.join(files, "path").where((known["length"] != files["length"]) | (known["changed"] != files["changed"]))
+        note["start"] += changed.limit(1).count()
+    note["files"] = "files-b" if note["files"] == "files-a" else "files-a"
+    files.write.mode("overwrite").parquet(f"{base}/{note['files']}")
+    save_note(spark, f"{base}/source.json", note)
+    return f"{base}/start-{note['start']}" if note["start"] else base
+
+
+def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Totals over all question files that have arrived; a further run reads only new files."""
+    base = _stream_folder(spark, root, "tag_totals_stream", ["posts_questions"])
     source, glob = tag_totals_streaming.stream_source(spark, root)
     query = tag_totals_streaming.start_tag_totals(spark, source, f"{base}/totals", f"{base}/checkpoint",
                                                   file_glob=glob)
@@ -360,6 +372,14 @@ def tag_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return tag_totals_streaming.read_totals(spark, f"{base}/totals")
 
 
+def question_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The answer state of every question once all files of questions and answers are read; a further run reads only new ones."""
+    base = _stream_folder(spark, root, "question_state_stream", ["posts_questions", "posts_answers"])
+    sources = [tag_totals_streaming.stream_source(spark, root, name) for name in ("posts_questions", "posts_answers")]
+    question_states.start_question_states(spark, *sources, base).awaitTermination()
+    return question_states.read_states(spark, base)
+
+
 # Engagement.
 
 def answer_score_by_tag(spark: SparkSession, root: str) -> DataFrame:

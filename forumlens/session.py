@@ -7,7 +7,8 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -99,15 +100,19 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "file" if storage.getFileStatus(target).isFile() else "folder"
 
 
-def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
-    """Size and time of change of the file ``path``, or of every file under the folder ``path``."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
-    found = {}
-    while files.hasNext():
-        file = files.next()
-        found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
-    return found
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and time of change of the file ``path``, or of every file under the folder ``path``.
+
+    Spark lists them, and reads no content.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select("path", "length", F.unix_millis("modificationTime").alias("changed")))
+
+
+def files_digest(files: DataFrame) -> str:
+    """One short text that any change of ``files``, as :func:`file_versions` gives them, alters."""
+    mark = F.xxhash64("path", "length", "changed")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(F.shiftright(mark, 16))).first()))
 
 
 def save_note(spark: SparkSession, path: str, note: dict) -> None:

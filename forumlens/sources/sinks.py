@@ -25,13 +25,24 @@ def _normalise(path: str) -> str:
     return os.path.normpath(local).rstrip("/")
 
 
+def source_paths(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read, without the files inside them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for leaf in (leaves.apply(k) for k in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(k).toString() for k in range(roots.size())]
+    return found
+
+
 def assert_not_source(df: DataFrame, target: str) -> None:
     """Refuse to write ``target`` when it is, contains or lies inside an input of ``df``."""
     tgt = _normalise(target)
-    for f in df.inputFiles():
-        src = _normalise(f)
+    for path in source_paths(df):
+        src = _normalise(path)
         if src == tgt or src.startswith(tgt + "/") or tgt.startswith(src + "/"):
-            raise ValueError(f"refusing to overwrite {target}: it holds input {f}")
+            raise ValueError(f"refusing to overwrite {target}: it holds input {path}")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
