@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.plans import (accounts, activity, askers, backlog, changes, ecosystems, engagement, helpers, history, integrity,
+from forumlens.plans import (accounts, activity, askers, backlog, changes, ecosystems, engagement, forecast, helpers, history, integrity,
                              layout, odds, posts, profiling, quality, relations, runner, tags, tagstats, trends)
 from forumlens.session import file_versions, files_digest, job_folder, path_kind, read_note, save_note
 from forumlens.sources import sinks
@@ -467,6 +467,10 @@ def approval_odds_model(spark: SparkSession, root: str) -> DataFrame:
     return odds.approval_odds_model(_t(spark, root).questions)
 
 
+def approval_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.approval_forecast(_t(spark, root).questions)
+
+
 def approval_yoy_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.approval_yoy_trend(_t(spark, root).questions)
 

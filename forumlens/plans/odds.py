@@ -28,13 +28,13 @@ def approval_odds_model(questions: DataFrame, start=YEAR_2022[0], end=YEAR_2022[
     found = []
     if 0 < approved < total:
         effects = fit_effects(np.array([[c[q] for q in QUALITIES] for c in cells], float), np.array([c.n for c in cells], float),
-                              np.array([c.approved for c in cells], float), penalty)
+                              np.array([c.approved for c in cells], float), penalty)[1:]
         found = [(quality, total, float(np.exp(effect))) for quality, effect in zip(QUALITIES, effects, strict=True)]
     return questions.sparkSession.createDataFrame(found, "feature string, n_rows bigint, odds_ratio double")
 
 
 def fit_effects(features: np.ndarray, n: np.ndarray, approved: np.ndarray, penalty: float) -> np.ndarray:
-    """Effects that minimise the penalised loss over groups of ``n`` rows with equal features, by Newton's method.
+    """Intercept and effects that minimise the penalised loss over groups of ``n`` rows with equal features, by Newton's method.
 
     The intercept carries no penalty.  A step that would raise the loss is halved,
     so the method reaches the only minimum from anywhere.
@@ -56,4 +56,4 @@ def fit_effects(features: np.ndarray, n: np.ndarray, approved: np.ndarray, penal
         weights = weights - step
         if np.abs(step).max() <= 1e-10:
             break
-    return weights[1:]
+    return weights

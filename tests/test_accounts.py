@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.plans import accounts, askers, backlog, changes, ecosystems, helpers, odds
+from forumlens.plans import accounts, askers, backlog, changes, ecosystems, forecast, helpers, odds, posts
 from forumlens.sources.schemas import COMMENTS, USERS
 from forumlens.sources.tables import ForumTables
 from oracle import rows_of
@@ -173,3 +173,30 @@ def test_changed_rows(spark):
     assert back == [(k, m, swap[c], b, a) for k, m, c, a, b in found]
     with pytest.raises(ValueError):
         changes.changed_rows(old, new.drop("v"), ["k", "l"])
+
+
+def test_forecast_ranks_later_questions_and_learns_only_from_the_past(spark):
+    from conftest import data_dir
+    rows = ForumTables(spark, data_dir("sf0.1")).questions.select("*")
+    found = forecast.approval_forecast(rows).toPandas().set_index("id").sort_index()
+    better = pairs = 0
+    for _, year in found.groupby("post_year"):
+        yes, no = (year.probability[year.is_approved == known].to_numpy() for known in (True, False))
+        better += (yes[:, None] > no).sum() + (yes[:, None] == no).sum() / 2
+        pairs += len(yes) * len(no)
+    assert better / pairs >= 0.58 and found.index.is_unique and found.probability.between(0, 1).all()
+    first = posts.current_questions(rows, ["creation_date", "accepted_answer_id"]).where("creation_date is not null") \
+        .groupBy(F.year("creation_date").alias("y")).agg(F.count("*").alias("n"), F.count("accepted_answer_id").alias("k")).toPandas().sort_values("y").set_index("y").cumsum()
+    always = found.post_year.map(lambda y: (first.k[y - 1] + 1) / (first.n[y - 1] + 2))
+    loss, plain = (-np.log(np.where(found.is_approved, p, 1 - p)).mean() for p in (found.probability, always))
+    assert loss <= 0.98 * plain
+    changed = forecast.approval_forecast(rows.withColumn("accepted_answer_id", F.when(F.year("creation_date") != 2015, F.col("accepted_answer_id"))))
+    moved = (changed.toPandas().set_index("id").sort_index().probability - found.probability).abs()
+    assert moved[found.post_year <= 2015].max() < 1e-9 and moved[found.post_year > 2015].max() > 0.01
+
+
+def test_forecast_of_few_questions(spark):
+    rows = questions(spark, [asked(1, 1, "2020-01-01 00:00:00", accepted=3), asked(2, 1, "2022-01-01 00:00:00", title=None, body=None), q(3, "a", created=None)])
+    found = forecast.approval_forecast(rows).collect()
+    assert [(r.id, r.post_year, r.is_approved) for r in found] == [(2, 2022, False)] and 0 < found[0].probability < 1
+    assert forecast.approval_forecast(rows.where("false")).count() == 0
