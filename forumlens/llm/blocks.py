@@ -47,10 +47,11 @@ def unpack(data: bytes) -> np.ndarray:
 
 def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
     """Cut sorted keys, spread evenly over 64 bits, into the parts of the key space that hold any."""
-    width = (1 << 64) // parts + 1
-    cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(width)) if parts > 1 else []
-    edges = [0, *cuts, len(keys)]
-    return ((i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a)
+    if not len(keys) or parts == 1:
+        return iter([(0, slice(0, len(keys)))] if len(keys) else [])
+    part, first = np.unique(keys // np.uint64((1 << 64) // parts + 1), return_index=True)
+    edges = [*first.tolist(), len(keys)]
+    return ((k, slice(a, b)) for k, a, b in zip(part.tolist(), edges, edges[1:], strict=False))
 
 
 def contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
