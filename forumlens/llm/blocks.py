@@ -91,9 +91,8 @@ def _repeat_answers(asked: pa.Table) -> pa.Table:
 
 
 def repeated_keys(questions: DataFrame, blocks: int) -> DataFrame:
-    """Answers to :func:`repeat_questions`: rows (block, keys), partitioned like the blocks."""
-    return (questions.repartition(blocks, "part").groupBy("part")
-            .applyInArrow(_repeat_answers, "block int, keys binary").repartition(blocks, "block"))
+    """Answers to :func:`repeat_questions`: rows (block, keys)."""
+    return questions.repartition(blocks, "part").groupBy("part").applyInArrow(_repeat_answers, "block int, keys binary")
 
 
 def answered(answers: pa.Table) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Passages that occur more than once in a corpus, found and cut out.
 
-Runs of tokens are the edges of a De Bruijn graph of the corpus: a run links
-the tokens before it to those after it.  Of every passage only its smallest run
-(by hash) becomes an edge, so all windows along a path without branches share
-one edge, which compacts the path before anything is shuffled.  Edges that
-occur once are dropped; along the others, every full window is looked up by
-its own hash, and the source positions of repeated windows give the spans.
+Runs of words (k-mers) are the edges of a De Bruijn graph of the corpus.  A
+hash samples them so that every window holds at least one, and each leads to
+the next one in its text.  Where an edge always leads to the same next edge,
+and that one always follows it, the two lie on a nonbranching path: all texts
+that hold one hold both.  Spark joins compact such paths, so a passage comes
+back to its texts as its first edge and a length.  There, source coordinates
+show which windows lie on a repeated path and so repeat in full.  Windows that
+reach beyond a path's ends are looked up by their own hash.
 """
 
 from __future__ import annotations
@@ -14,34 +16,101 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forumlens.llm.blocks import (REPEATS_SCHEMA, answered, contains, in_blocks, repeat_questions, repeated_keys)
+from forumlens.llm.blocks import (BLOCK_BYTES, REPEATS_SCHEMA, answered, contains, in_blocks, repeat_questions, repeated_keys)
 from forumlens.llm.words import Words, rolling, span_hashes, text_bytes, split_words, window_starts
+from forumlens.session import shared_dir
 
 
-def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    starts = window_starts(words.offsets, length)
-    return starts, span_hashes(words.hashes, starts, starts + length)
+def _edge_length(length: int) -> int:
+    """Words of an edge: so many that two sampled neighbours leave no gap between them."""
+    return length // 2 + 1
 
 
-def _edges(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window starts, the edge of each, and one key for every place at which an edge occurs."""
-    run = (length + 1) // 2
+def _edges(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Window starts and the edge that stands for each; the places of all sampled edges, and these edges."""
+    run = _edge_length(length)
     starts = window_starts(words.offsets, length)
     if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return starts, np.zeros(0, np.uint64), starts, np.zeros(0, np.uint64)
     at = np.arange(len(words.hashes) - run + 1)
     runs = span_hashes(words.hashes, at, at + run)
     width = length - run + 1
     least = rolling(np.minimum, runs, width)
     chosen = np.zeros(len(least) + 2 * (width - 1), np.uint64)
     chosen[width - 1 + starts] = least[starts]
-    used = runs == rolling(np.maximum, chosen, width)
-    return starts, least[starts], runs[used]
-
-
-def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
+    used = np.flatnonzero(runs == rolling(np.maximum, chosen, width))
+    return starts, least[starts], used, runs[used]
+
+
+def _steps(table: pa.Table, length: int) -> pa.Table:
+    """Each edge of a block with its number and the edge after it; ``gap`` is 0 where that differs or a text ends."""
+    words = split_words(*text_bytes(table["text"]))
+    _, _, at, edges = _edges(words, length)
+    text = np.searchsorted(words.offsets, at, side="right")
+    after, gap = np.roll(edges, -1), np.where(text == np.roll(text, -1), np.roll(at, -1) - at, 0)
+    gap[-1:] = 0
+    order = np.lexsort((gap, after, edges))
+    edges, after, gap = edges[order], after[order], gap[order]
+    distinct, first, counts = np.unique(edges, return_index=True, return_counts=True)
+    last = first + counts - 1
+    same = (after[first] == after[last]) & (gap[first] == gap[last])
+    return pa.table({"block": pa.array(np.full(len(distinct), table["block"][0].as_py()), pa.int32()),
+                     "edge": distinct.view(np.int64), "next": after[first].view(np.int64),
+                     "gap": pa.array(np.where(same, gap[first], 0), pa.int32()), "n": counts})
+
+
+def compact_paths(steps: DataFrame) -> DataFrame:
+    """Nonbranching paths of the edges that occur more than once: ``head`` (first edge) and ``edges`` (how many).
+
+    ``steps`` has rows (edge, next, gap, n).  In each turn, pieces of paths that
+    draw heads take in the piece after them if it drew tails, which removes a
+    quarter of the links.  It ends when a twentieth of the links is left: a path
+    in several pieces only takes more rows.
+    """
+    shared_dir(steps.sparkSession)
+    repeated = (steps.groupBy("edge").agg(F.sum("n").alias("n"), F.min("next").alias("next"), F.max("next").alias("other"),
+                                          F.min("gap").alias("gap"), F.max("gap").alias("widest"))
+                .where("n > 1").selectExpr("edge", "n", "if(next = other and gap = widest and gap > 0, next, null) as next").checkpoint())
+    followers = repeated.selectExpr("edge as follower", "n as times")
+    pieces = (repeated.join(followers, (F.col("next") == F.col("follower")) & (F.col("n") == F.col("times")), "left")
+              .selectExpr("edge as head", "follower as next", "1L as edges").checkpoint())
+    links, turn = [pieces.where("next is not null").count()], 0
+    while links[-1] > links[0] // 20:
+        turn += 1
+        heads = F.pmod(F.xxhash64("head", F.lit(turn)), F.lit(2)) == 1
+        taken = pieces.where(~heads).selectExpr("head as own", "next as beyond", "edges as more")
+        pieces = (pieces.where(heads).join(taken, F.col("next") == F.col("own"), "full")
+                  .selectExpr("coalesce(head, own) as head", "if(own is null, next, beyond) as next",
+                              "coalesce(edges, 0L) + coalesce(more, 0L) as edges").checkpoint())
+        links.append(pieces.where("next is not null").count())
+    return pieces.select("head", "edges")
+
+
+def _on_paths(words: Words, length: int, paths: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all windows, which of them lie on one repeated path, and which others hold a repeated edge."""
+    starts, least, at, edges = _edges(words, length)
+    heads, sizes = paths["head"].to_numpy().view(np.uint64), paths["edges"].to_numpy()
+    order = np.argsort(heads)
+    heads, sizes = heads[order], sizes[order]
+    first = np.flatnonzero(contains(heads, edges))
+    if not len(first):
+        return starts, np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+    last = first + sizes[np.searchsorted(heads, edges[first])] - 1
+    begins, ends = at[first], at[last] + _edge_length(length)
+    path = np.searchsorted(begins, starts, side="right") - 1
+    inside = (path >= 0) & (ends[path] >= starts + length)
+    marks = np.zeros(len(edges) + 1, np.int64)
+    np.add.at(marks, first, 1)
+    np.add.at(marks, last + 1, -1)
+    repeated = np.unique(edges[np.cumsum(marks[:-1]) > 0])
+    return starts, inside, ~inside & contains(repeated, least)
+
+
+def remove_repeats(docs: DataFrame, length: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every word of a window of ``length`` words that starts at another place too.
 
     ``docs`` needs ``doc_id`` and ``text``; its other columns are returned as
@@ -54,25 +123,26 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     each other.
     """
     own = ["block", "n_words", "n_removed", "kept_text", "spans", "kept_sha256"]
-    texts, n = in_blocks(docs.drop(*own))
+    texts, n = in_blocks(docs.drop(*own), block_bytes)
     names = texts.columns
 
-    def ask_edges(table: pa.Table) -> pa.Table:
-        return repeat_questions(table["block"][0].as_py(), _edges(_words(table), length)[2], n)
-
-    def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def ask_windows(table: pa.Table, paths: pa.Table) -> pa.Table:
         if not table.num_rows:
             return repeat_questions(0, np.zeros(0, np.uint64), n)
-        words = _words(table)
-        starts, edges, _ = _edges(words, length)
-        starts = starts[contains(answered(answers), edges)]
+        words = split_words(*text_bytes(table["text"]))
+        starts, _, unsure = _on_paths(words, length, paths)
+        starts = starts[unsure]
         return repeat_questions(table["block"][0].as_py(), span_hashes(words.hashes, starts, starts + length), n)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])
         words = split_words(data, offsets)
-        starts, windows = _windows(words, length)
-        starts = starts[contains(answered(answers), windows)]
+        on_path = pc.is_valid(answers["head"])
+        starts, inside, unsure = _on_paths(words, length, answers.filter(on_path))
+        unsure = np.flatnonzero(unsure)
+        windows = span_hashes(words.hashes, starts[unsure], starts[unsure] + length)
+        inside[unsure] = contains(answered(answers.filter(pc.invert(on_path))), windows)
+        starts = starts[inside]
         cover = np.zeros(len(words.hashes) + 1, np.int32)
         np.add.at(cover, starts, 1)
         np.add.at(cover, starts + length, -1)
@@ -95,11 +165,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1])
     groups = texts.groupBy("block")
-    edges = repeated_keys(groups.applyInArrow(ask_edges, REPEATS_SCHEMA), n)
-    windows = repeated_keys(groups.cogroup(edges.groupBy("block")).applyInArrow(ask_windows, REPEATS_SCHEMA), n)
-    return groups.cogroup(windows.groupBy("block")).applyInArrow(
+    steps = groups.applyInArrow(lambda table: _steps(table, length), "block int, edge long, next long, gap int, n long")
+    paths = (steps.select("block", "edge").join(compact_paths(steps).withColumnRenamed("head", "edge"), "edge")
+             .selectExpr("block", "edge as head", "edges").checkpoint())
+    windows = repeated_keys(groups.cogroup(paths.groupBy("block")).applyInArrow(ask_windows, REPEATS_SCHEMA), n)
+    answers = windows.unionByName(paths, allowMissingColumns=True).repartition(n, "block")
+    return groups.cogroup(answers.groupBy("block")).applyInArrow(
         cut, f"{schema}, n_words long, n_removed long, kept_text string, spans array<array<int>>, kept_sha256 string")
-
-
-def _words(table: pa.Table) -> Words:
-    return split_words(*text_bytes(table["text"]))
