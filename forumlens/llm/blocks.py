@@ -22,16 +22,21 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8_000_000
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` (with doc_id and text) shuffled into blocks, and the number of blocks.
+def number_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """``docs`` (with doc_id and text) where they lie, each with its ``block``, and the number of blocks.
 
-    Column ``block`` is new; documents are dealt by a hash of id and length.
-    Only lengths are read to set the number of blocks.
+    Documents are dealt by a hash of id and length.  Only lengths are read to
+    set the number of blocks.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // block_bytes) + 1
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n)).cast("int")
-    return docs.withColumn("block", block).repartition(n, "block"), n
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n)).cast("int")), n
+
+
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """The documents of :func:`number_blocks` shuffled into their blocks, and the number of blocks."""
+    numbered, n = number_blocks(docs, block_bytes)
+    return numbered.repartition(n, "block"), n
 
 
 def pack(keys: np.ndarray) -> bytes:

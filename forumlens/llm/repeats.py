@@ -13,6 +13,7 @@ reach beyond a path's ends are looked up by their own hash.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.blocks import (BLOCK_BYTES, REPEATS_SCHEMA, answered, contains, in_blocks, repeat_questions, repeated_keys)
-from forumlens.llm.words import Words, rolling, span_hashes, text_bytes, split_words, window_starts
+from forumlens.llm.blocks import (BLOCK_BYTES, REPEATS_SCHEMA, answered, contains, number_blocks, repeat_questions, repeated_keys)
+from forumlens.llm.words import Words, rolling, slices, span_hashes, text_bytes, split_words, window_starts
 from forumlens.session import shared_dir
 
 
@@ -47,7 +48,7 @@ def _edges(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _steps(table: pa.Table, length: int) -> pa.Table:
-    """Each edge of a block with its number and the edge after it; ``gap`` is 0 where that differs or a text ends."""
+    """Each edge of some texts with its number and the edge after it; ``gap`` is 0 where that differs or a text ends."""
     words = split_words(*text_bytes(table["text"]))
     _, _, at, edges = _edges(words, length)
     text = np.searchsorted(words.offsets, at, side="right")
@@ -58,11 +59,28 @@ def _steps(table: pa.Table, length: int) -> pa.Table:
     distinct, first, counts = np.unique(edges, return_index=True, return_counts=True)
     last = first + counts - 1
     same = (after[first] == after[last]) & (gap[first] == gap[last])
-    return pa.table({"block": pa.array(np.full(len(distinct), table["block"][0].as_py()), pa.int32()),
-                     "edge": distinct.view(np.int64), "next": after[first].view(np.int64),
+    return pa.table({"edge": distinct.view(np.int64), "next": after[first].view(np.int64),
                      "gap": pa.array(np.where(same, gap[first], 0), pa.int32()), "n": counts})
 
 
+def _places(table: pa.Table, length: int) -> pa.Table:
+    """The edges of some texts with the block of the text that holds them."""
+    words = split_words(*text_bytes(table["text"]))
+    _, _, at, edges = _edges(words, length)
+    text = np.searchsorted(words.offsets, at, side="right") - 1
+    return pa.table({"block": table["block"].to_numpy()[text], "edge": edges.view(np.int64)})
+
+
+def _where_they_lie(texts: DataFrame, function: Callable[[pa.Table, int], pa.Table], length: int, schema: str) -> DataFrame:
+    """Rows that ``function`` makes of the texts, a few megabytes at a time and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield from function(part, length).to_batches()
+
+    return texts.select("block", "text").mapInArrow(run, schema)
+
+
 def compact_paths(steps: DataFrame) -> DataFrame:
     """Nonbranching paths of the edges that occur more than once: ``head`` (first edge) and ``edges`` (how many).
 
@@ -126,7 +144,8 @@ def remove_repeats(docs: DataFrame, length: int = 35, block_bytes: int = BLOCK_B
     each other.
     """
     own = ["block", "n_words", "n_removed", "kept_text", "spans", "kept_sha256"]
-    texts, n = in_blocks(docs.drop(*own), block_bytes)
+    numbered, n = number_blocks(docs.drop(*own), block_bytes)
+    texts = numbered.repartition(n, "block")
     names = texts.columns
 
     def ask_windows(table: pa.Table, paths: pa.Table) -> pa.Table:
@@ -168,9 +187,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, block_bytes: int = BLOCK_B
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1])
     groups = texts.groupBy("block")
-    steps = groups.applyInArrow(lambda table: _steps(table, length), "block int, edge long, next long, gap int, n long")
-    paths = (steps.select("block", "edge").join(compact_paths(steps).withColumnRenamed("head", "edge"), "edge")
-             .selectExpr("block", "edge as head", "edges").checkpoint())
+    paths = compact_paths(_where_they_lie(numbered, _steps, length, "edge long, next long, gap int, n long"))
+    places = _where_they_lie(numbered, _places, length, "block int, edge long").distinct()
+    paths = places.join(paths.withColumnRenamed("head", "edge"), "edge").selectExpr("block", "edge as head", "edges").checkpoint()
     windows = repeated_keys(groups.cogroup(paths.groupBy("block")).applyInArrow(ask_windows, REPEATS_SCHEMA), n)
     answers = windows.unionByName(paths, allowMissingColumns=True).repartition(n, "block")
     return groups.cogroup(answers.groupBy("block")).applyInArrow(
