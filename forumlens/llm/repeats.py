@@ -85,28 +85,27 @@ def compact_paths(steps: DataFrame) -> DataFrame:
     """Nonbranching paths of the edges that occur more than once: ``head`` (first edge) and ``edges`` (how many).
 
     ``steps`` has rows (edge, next, gap, n).  In each turn, pieces of paths that
-    draw heads take in the piece after them if it drew tails, which removes a
-    quarter of the links.  It ends when a twentieth of the links is left: a path
-    in several pieces only takes more rows.  Ends of paths stay out of the joins,
-    where their missing links would all meet in one task.
+    draw heads and have a piece after them take it in, unless it moves on itself,
+    which removes a quarter of the links.  It ends when a twentieth of the links is
+    left: a path in several pieces only takes more rows.  A piece that stays is
+    joined by its own head, so ends of paths don't meet in one task, and every
+    turn leaves as many partitions as one join has.
     """
     shared_dir(steps.sparkSession)
     repeated = (steps.groupBy("edge").agg(F.sum("n").alias("n"), F.min("next").alias("next"), F.max("next").alias("other"),
                                           F.min("gap").alias("gap"), F.max("gap").alias("widest"))
                 .where("n > 1").selectExpr("edge", "n", "if(next = other and gap = widest and gap > 0, next, null) as next").checkpoint())
     followers = repeated.selectExpr("edge as follower", "n as times")
-    pieces = (repeated.where("next is not null").join(followers, (F.col("next") == F.col("follower")) & (F.col("n") == F.col("times")), "left")
-              .selectExpr("edge as head", "follower as next", "1L as edges")
-              .union(repeated.where("next is null").selectExpr("edge", "next", "1L")).checkpoint())
+    pieces = (repeated.join(followers, F.coalesce("next", "edge") == F.col("follower"), "left")
+              .selectExpr("edge as head", "if(n = times, next, null) as next", "1L as edges").checkpoint())
     links, turn = [pieces.where("next is not null").count()], 0
     while links[-1] > links[0] // 20:
         turn += 1
-        heads = F.pmod(F.xxhash64("head", F.lit(turn)), F.lit(2)) == 1
-        taken = pieces.where(~heads).selectExpr("head as own", "next as beyond", "edges as more")
-        pieces = (pieces.where(heads & F.col("next").isNotNull()).join(taken, F.col("next") == F.col("own"), "full")
+        moves = (F.pmod(F.xxhash64("head", F.lit(turn)), F.lit(2)) == 1) & F.col("next").isNotNull()
+        taken = pieces.where(~moves).selectExpr("head as own", "next as beyond", "edges as more")
+        pieces = (pieces.where(moves).join(taken, F.col("next") == F.col("own"), "full")
                   .selectExpr("coalesce(head, own) as head", "if(own is null, next, beyond) as next",
-                              "coalesce(edges, 0L) + coalesce(more, 0L) as edges")
-                  .union(pieces.where(heads & F.col("next").isNull())).checkpoint())
+                              "coalesce(edges, 0L) + coalesce(more, 0L) as edges").checkpoint())
         links.append(pieces.where("next is not null").count())
     return pieces.select("head", "edges")
 

@@ -173,3 +173,14 @@ def test_paths_without_branches_are_compacted(spark):
     assert sum(r.edges for r in paths if r["head"] <= 200) == 200 and len(paths) < 20
     at = {r["head"]: r.edges for r in paths}
     assert at[301] == at[302] == 1 and 300 not in at and all(h + n in at or h + n == 201 for h, n in at.items() if h <= 200)
+
+
+def test_compaction_keeps_the_number_of_partitions(spark):
+    steps = spark.createDataFrame([(k, k + 1, 3, 2) for k in range(1, 400)] + [(400, 0, 0, 2)], "edge long, next long, gap int, n long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        paths = repeats.compact_paths(steps)
+        assert paths.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert paths.agg(F.sum("edges")).first()[0] == 400
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
