@@ -1,9 +1,10 @@
 """Licence notices in documents, by family.
 
 A multinomial logistic regression over word n-grams learns the families from
-known notices and an unknown class from ordinary paragraphs.  Its threshold is
-calibrated on paragraphs held out, and a comparison with the family's notices
-confirms each prediction.  All of it runs as DataFrame operations.
+known notices and an unknown class from all ordinary paragraphs of the corpus:
+half of them train, and the other half calibrates its threshold.  A comparison
+with the family's notices confirms each prediction.  All of it runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import json
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,11 @@ NOTICES = {
     "proprietary": ["All rights reserved.", "Copyright by the author. All rights reserved.",
                     "No part of this publication may be reproduced without prior written permission of the publisher."],
 }
-UNKNOWN = "unknown"
-#: Documents whose paragraphs stand for ordinary text in training, at most about.
-BACKGROUND_DOCUMENTS = 2_000
+#: Weight of an ordinary paragraph in training, where a notice has 1, and of all of them together at most.
+#: The limit keeps the balance of the classes on a large corpus; every paragraph still counts alike.
+ORDINARY_WEIGHT, ORDINARY_TOTAL = 0.05, 1_000.0
+#: Different paragraphs in each task of a training step, about; steps are many and short.
+ROWS_A_TASK = 100_000
 #: Paragraphs that match speak of licences or rights, or name a licence.
 SPEAKS_OF_RIGHTS = r"licen[sc]|copyright|rights reserved|public domain|\b([al]?gpl|bsd|mpl|cc0|cc[ -]by)"
 #: Share of held-out ordinary paragraphs that may be taken for a notice.
@@ -62,11 +66,10 @@ _PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97),
 
 
 class Model(NamedTuple):
-    """Weights of n-grams, and what a prediction must reach."""
+    """The n-grams of the notices, their weights, and the chance that a prediction must reach."""
 
-    families: list[str]          # the unknown class is the last
-    intercepts: list[float]
-    weights: dict[str, list[float]]
+    vectors: CountVectorizerModel
+    weights: LogisticRegressionModel  # a class for each family of NOTICES, and the unknown class as the last
     threshold: float
 
 
@@ -91,50 +94,70 @@ def _literal_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """One row for each non-empty line: ``doc_id, paragraph`` (from 0), ``line, words``."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-            .withColumn("words", words_of(F.col("line"))).where(F.size("words") > 0))
+    """One row for each non-empty line: ``doc_id, paragraph`` (from 0), ``line, words``.
+
+    The words are made inside the outer generator, so that no later filter makes them again.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("line"), words_of(line).alias("words")))
+    return docs.select("doc_id", F.posexplode_outer(lines).alias("paragraph", "at")).select("doc_id", "paragraph", "at.line", "at.words").where(F.size("words") > 0)
+
+
+def _known_ngrams(words: Column, vectors: CountVectorizerModel) -> Column:
+    """Those of :func:`ngrams` that are made of the notices' words, sorted."""
+    known = sorted({word for gram in vectors.vocabulary for word in gram.split(" ")})
+    masked = F.transform(words, lambda word: F.when(word.isin(known), word))
+    return F.sort_array(F.transform(F.array(masked), ngrams)[0])  # the outer call binds the masked words, which ngrams reads six times
+
+
+def ordinary_paragraphs(docs: DataFrame, vectors: CountVectorizerModel) -> DataFrame:
+    """All paragraphs that don't speak of licences or rights, counted: ``grams, held_out, n``.
+
+    Paragraphs with the same n-grams of the notices are one row, as nothing else
+    of them enters training.  Half of the different lines are held out.
+    """
+    return (paragraphs(docs).where(~F.lower("line").rlike(SPEAKS_OF_RIGHTS))
+            .groupBy(_known_ngrams(F.col("words"), vectors).alias("grams"), (F.pmod(F.xxhash64("line"), F.lit(2)) == 0).alias("held_out"))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def train(docs: DataFrame) -> Model:
-    """Learn the families of :data:`NOTICES` against ordinary paragraphs of ``docs``.
+    """Learn the families of :data:`NOTICES` against all ordinary paragraphs of ``docs``.
 
-    About :data:`BACKGROUND_DOCUMENTS` documents are drawn by a hash of the id;
-    half of their paragraphs train and half calibrate.  Paragraphs that speak
-    of licences or rights aren't ordinary.
+    The threshold is the least chance, in steps of 0.0001, that no more than
+    :data:`FALSE_ALARMS` of the paragraphs held out reach.
     """
-    spark, families = docs.sparkSession, [*NOTICES, UNKNOWN]
-    notices = _literal_table(spark, [{"label": k, "line": t} for k, f in enumerate(families[:-1]) for t in NOTICES[f]], "label: double, line: string") \
-        .withColumn("grams", ngrams(words_of(F.col("line"))))
-    rate = min(1.0, BACKGROUND_DOCUMENTS / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(rate * (1 << 20)))
-    ordinary = (paragraphs(drawn).where(~F.lower("line").rlike(SPEAKS_OF_RIGHTS))
-                .select(F.lit(float(len(families) - 1)).alias("label"), ngrams(F.col("words")).alias("grams"),
-                        (F.pmod(F.xxhash64("line"), F.lit(2)) == 0).alias("held_out")))
+    spark, unknown = docs.sparkSession, float(len(NOTICES))
+    notices = _literal_table(spark, [{"label": k, "line": t} for k, f in enumerate(NOTICES) for t in NOTICES[f]], "label: double, line: string") \
+        .select("label", ngrams(words_of(F.col("line"))).alias("grams"), F.lit(1.0).alias("weight"))
     vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(notices)
-    known = notices.select("label", "grams", F.lit(False).alias("held_out"), F.lit(1.0).alias("weight"))
-    background = ordinary.where("not held_out").withColumn("weight", F.lit(0.05))
-    empty = known.limit(1).select(F.lit(float(len(families) - 1)).alias("label"), F.array().cast("array<string>").alias("grams"), "held_out",
-                                  F.lit(1e-9).alias("weight"))  # so that there is an unknown class without ordinary paragraphs too
-    rows = vectors.transform(known.unionByName(background).unionByName(empty)).select("label", "features", "weight").coalesce(1)
-    fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.2, maxIter=60).fit(rows)
-    matrix = fitted.coefficientMatrix.toArray().T.tolist()
-    weights = {g: w for g, w in zip(vectors.vocabulary, matrix, strict=True) if any(w)}
-    model = Model(families, fitted.interceptVector.toArray().tolist(), weights, 0.5)
-    judged = _chances(ordinary.where("held_out").withColumns({"doc_id": F.xxhash64("grams"), "paragraph": F.lit(0)}), model)
-    doubt = judged.agg(F.percentile_approx("chance", 1 - FALSE_ALARMS, 10_000)).first()[0]
-    return model._replace(threshold=min(0.95, max(0.5, doubt or 0.0)))
+    ordinary = ordinary_paragraphs(docs, vectors).persist()
+    try:
+        groups = ordinary.groupBy("held_out").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+        counts, different = {r.held_out: r.n for r in groups}, sum(r["rows"] for r in groups)
+        weight = min(ORDINARY_WEIGHT, ORDINARY_TOTAL / counts.get(False, 1))
+        background = ordinary.where("not held_out").select(F.lit(unknown).alias("label"), "grams", (F.col("n") * weight).alias("weight"))
+        empty = notices.limit(1).select(F.lit(unknown).alias("label"), F.array().cast("array<string>").alias("grams"),
+                                        F.lit(1e-9).alias("weight"))  # so that there is an unknown class without ordinary paragraphs too
+        rows = vectors.transform(notices.unionByName(background).unionByName(empty)).select("label", "features", "weight") \
+            .coalesce(different // ROWS_A_TASK + 1)
+        model = Model(vectors, LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.2, maxIter=60).fit(rows), 0.5)
+        alarms = (_chances(ordinary.where("held_out"), model).where("chance >= 0.5")
+                  .groupBy(F.floor(F.col("chance") * 10_000).alias("step")).agg(F.sum("n").alias("n")).orderBy(F.desc("step")).collect())
+    finally:
+        ordinary.unpersist()
+    allowed = FALSE_ALARMS * counts.get(True, 0)
+    for r in alarms:
+        allowed -= r.n
+        if allowed < 0:
+            return model._replace(threshold=min(0.95, (r.step + 1) / 10_000))
+    return model
 
 
 def _chances(rows: DataFrame, model: Model) -> DataFrame:
-    """The likeliest family of each row of ``rows`` (doc_id, paragraph, grams) and its chance."""
-    weights = _literal_table(rows.sparkSession, [{"gram": g, "w": w} for g, w in model.weights.items()], "gram: string, w: array<double>")
-    logits = (rows.select("doc_id", "paragraph", F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram")
-              .groupBy("doc_id", "paragraph").agg(*[F.sum(F.col("w")[k]).alias(f"w{k}") for k in range(len(model.families))]))
-    powers = [F.exp(F.col(f"w{k}") + b) for k, b in enumerate(model.intercepts)]
-    best = F.greatest(*[F.struct(p.alias("power"), F.lit(f).alias("family")) for p, f in zip(powers[:-1], model.families, strict=False)])
-    return logits.select("doc_id", "paragraph", best.alias("best"), sum(powers[1:], powers[0]).alias("all")) \
-        .select("doc_id", "paragraph", "best.family", (F.col("best.power") / F.col("all")).alias("chance"))
+    """``rows`` with the likeliest ``family`` for their ``grams`` and its ``chance``."""
+    chances = F.slice(vector_to_array("probability"), 1, len(NOTICES))
+    best = F.array_max(F.zip_with(chances, F.array(*map(F.lit, NOTICES)), lambda chance, family: F.struct(chance.alias("chance"), family.alias("family"))))
+    return model.weights.transform(model.vectors.transform(rows)).select(*rows.columns, F.inline_outer(F.array(best)))
 
 
 def _may_be_notice(words: Column, model: Model) -> Column:
@@ -144,19 +167,19 @@ def _may_be_notice(words: Column, model: Model) -> Column:
     word.  Words whose advantages don't make up for the unknown class's start
     can't be a notice, so their paragraphs needn't be weighed.
     """
-    unknown, gains = len(model.families) - 1, {}
-    for gram, weights in model.weights.items():
-        gain = max(weights[:unknown]) - weights[unknown]
+    intercepts, gains = model.weights.interceptVector.toArray().tolist(), {}
+    for gram, weights in zip(model.vectors.vocabulary, model.weights.coefficientMatrix.toArray().T.tolist(), strict=True):
+        gain = max(weights[:-1]) - weights[-1]
         if gain > 0:
             word = max(gram.split(), key=len)
             gains[word] = gains.get(word, 0.0) + gain
-    start = model.intercepts[unknown] - max(model.intercepts[:unknown])
+    start = intercepts[-1] - max(intercepts[:-1])
     if not gains:
         return F.lit(start <= 0)
-    telling = F.array(*map(F.lit, gains))
     worth = F.create_map(*[F.lit(x) for pair in gains.items() for x in pair])
-    total = F.aggregate(F.array_intersect(words, telling), F.lit(0.0), lambda total, word: total + worth[word])
-    return F.arrays_overlap(words, telling) & (total >= start)
+    telling = F.array_distinct(F.filter(words, lambda word: word.isin(list(gains))))
+    total = F.aggregate(telling, F.lit(0.0), lambda total, word: total + worth[word])
+    return F.exists(words, lambda word: word.isin(list(gains))) & (total >= start)
 
 
 def find_notices(docs: DataFrame, model: Model) -> DataFrame:
@@ -166,13 +189,10 @@ def find_notices(docs: DataFrame, model: Model) -> DataFrame:
     template_share`` and ``line``.  Null and empty texts have no notices; rows
     that repeat an id and text give one row.
     """
-    rows = paragraphs(docs).where(_may_be_notice(F.col("words"), model)).select("doc_id", "paragraph", "line").distinct()
-    rows = rows.withColumns({"words": words_of(F.col("line")), "paragraph_key": F.struct("paragraph", F.xxhash64("line").alias("line"))})
-    judged = _chances(rows.select("doc_id", F.col("paragraph_key").alias("paragraph"), ngrams(F.col("words")).alias("grams")), model)
+    rows = paragraphs(docs).where(_may_be_notice(F.col("words"), model)).withColumn("grams", _known_ngrams(F.col("words"), model.vectors))
     templates = _literal_table(docs.sparkSession, [{"family": f, "notices": t} for f, t in NOTICES.items()], "family: string, notices: array<string>")
     shares = F.transform("notices", lambda t: F.size(F.array_intersect(F.col("words"), words_of(t)))
                          / F.greatest(F.least(F.size(F.array_distinct(words_of(t))), F.size(F.array_distinct("words"))), F.lit(1)))
-    found = judged.where(F.col("chance") >= model.threshold).withColumnRenamed("paragraph", "paragraph_key")
-    return (rows.join(found, ["doc_id", "paragraph_key"]).join(F.broadcast(templates), "family")
+    return (_chances(rows, model).where(F.col("chance") >= model.threshold).join(F.broadcast(templates), "family")
             .withColumn("template_share", F.array_max(shares)).where(F.col("template_share") >= TEMPLATE_SHARE)
-            .select("doc_id", "paragraph", "family", "chance", "template_share", "line"))
+            .select("doc_id", "paragraph", "family", "chance", "template_share", "line").distinct())

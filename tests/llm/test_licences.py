@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from forumlens.llm import licences
 
 SHORT = {"Apache License 2.0": "Apache-2.0", "SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL", "CC BY-SA 3.0": "CC-BY-SA",
@@ -18,3 +20,22 @@ def test_short_notices_in_other_wordings(spark):
     found = licences.find_notices(docs, licences.train(docs)).collect()
     assert {r.line: r.family for r in found if r.doc_id >= 1000} == SHORT
     assert sum(r.doc_id < 1000 for r in found) <= 1
+
+
+def test_every_ordinary_paragraph_trains_or_calibrates(spark):
+    notices = spark.createDataFrame([(["the", "of", "the of"],)], "grams array<string>")
+    vectors = licences.CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(notices)
+    docs = spark.range(5_000).selectExpr("id as doc_id", "concat('the of garden ', id, '\\n\\nunder trees\\nAll rights reserved') as text")
+    found = licences.ordinary_paragraphs(docs, vectors).collect()
+    assert sum(r.n for r in found) == 10_000
+    assert {tuple(r.grams) for r in found} == {("of", "the", "the of"), ()}
+
+
+def test_the_threshold_counts_all_held_out_paragraphs(spark):
+    """Few paragraphs of a large table look like a notice but name no licence; the threshold rises for all of them."""
+    lines = "if(id % 20 = 0, concat('Released under the terms of the project as published by the foundation ', id), concat('green garden ', id))"
+    docs = spark.range(8_000).selectExpr("id as doc_id", f"{lines} as text")
+    model = licences.train(docs)
+    ordinary = licences.ordinary_paragraphs(docs, model.vectors).where("held_out")
+    alarms = licences._chances(ordinary, model).where(F.col("chance") >= model.threshold).agg(F.sum("n")).first()[0] or 0
+    assert alarms <= licences.FALSE_ALARMS * ordinary.agg(F.sum("n")).first()[0] or model.threshold == 0.95
