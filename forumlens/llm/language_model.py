@@ -42,18 +42,19 @@ def _spread(keys: np.ndarray, factor: int) -> np.ndarray:
 def byte_strings(texts: pa.Array | pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the lower-cased texts and the end of each: its context, nearest byte first, then the byte.
 
-    Returns the strings as numbers, and the place of each one's text.
+    Returns the strings as numbers, text after text, and how many each text has.
+    ``depth`` is 7 at most: a string is read as one 64-bit number.
     """
     data, offsets = text_bytes(texts)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    padded = np.full(len(data) + depth * len(offsets), EDGE, np.uint64)
-    padded[np.arange(len(data)) + depth * (owner + 1)] = lower_ascii(data)
-    ends = offsets[1:] + depth * np.arange(1, len(offsets))
-    keys = padded[depth:].copy()
-    for back in range(1, depth + 1):
-        keys |= padded[depth - back:len(padded) - back] << np.uint64(8 * (depth + 1 - back))
-    at = np.concatenate([np.arange(len(data)) + depth * owner, ends - depth])
-    return keys[at], np.concatenate([owner, np.arange(len(offsets) - 1)])
+    edges = (offsets + depth * np.arange(len(offsets)))[:, None] + np.arange(depth)
+    last = np.ones(len(data) + edges.size, bool)  # where the last byte of a string stands
+    last[edges] = False
+    padded = np.full(len(last) + 8, EDGE, np.uint8)
+    padded[:-8][last] = lower_ascii(data)
+    last[edges[1:, 0]] = True
+    read = np.ndarray(len(last) - depth, "<u8", padded, strides=(1,))[last[depth:]]
+    context = read & np.uint64((1 << 8 * depth) - 1)
+    return context << np.uint64(8) | read >> np.uint64(8 * depth) & np.uint64(255), np.diff(offsets) + 1
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -111,7 +112,7 @@ def _top(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 8_000_000):
-                keys, counts = np.unique(byte_strings(part["text"], 2)[0], return_counts=True)
+                keys, counts = np.unique(byte_strings(part["text"], 2)[0].astype(np.uint32), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
 
     counts = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
@@ -152,6 +153,43 @@ def _distinct(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, full
 
 
+def _spread_strings(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte strings of the texts, spread evenly over 64 bits of which the lowest 16 are free, and how many each text has."""
+    keys, lengths = byte_strings(texts, DEPTH)
+    return _spread(keys, _SPREAD) << np.uint64(16), lengths
+
+
+def _first(ordered: np.ndarray) -> np.ndarray:
+    """Where each string first stands among sorted ones, whatever their lowest 16 bits hold."""
+    return np.flatnonzero(np.concatenate([[True], (ordered[1:] ^ ordered[:-1]) > np.uint64(0xFFFF)]))
+
+
+def _distinct_strings(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_distinct` for spread strings: the mark of a text to learn from is sorted along in the free bits."""
+    both, times = np.unique(keys | learned.astype(np.uint64), return_counts=True)
+    first = _first(both)
+    return both[first] & ~np.uint64(1), np.add.reduceat(np.where(both & np.uint64(1), times, 0), first).astype(np.uint32)
+
+
+def sum_by_text(keys: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum the values of each text's spread strings; ``values`` has one for each distinct string, in order.
+
+    The number of the text is sorted along in the free bits, for 65,536 texts at a time.
+    """
+    ends, runs = np.cumsum(lengths), []
+    for k in range(0, len(lengths), 1 << 16):
+        own = lengths[k:k + (1 << 16)]
+        end = ends[k + len(own) - 1]
+        both = keys[end - own.sum():end] | np.repeat(np.arange(len(own), dtype=np.uint64), own)
+        both.sort()
+        runs.append((both, _first(both), len(own)))
+    distinct = np.unique(np.concatenate([both[first] >> np.uint64(16) for both, first, _ in runs]))
+    return np.concatenate([
+        np.bincount(both.astype(np.uint16),
+                    np.repeat(values[np.searchsorted(distinct, both[first] >> np.uint64(16))], np.diff(first, append=len(both))), size)
+        for both, first, size in runs])
+
+
 _ASKED = ["block", "part", "kind", "keys", "counts"]
 _ASKED_TYPES = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 _STRINGS, _WORDS = 0, 1
@@ -161,10 +199,10 @@ def _ask(table: pa.Table, parts: int) -> pa.Table:
     """The byte strings and words of a block, with their counts in its training texts."""
     learned = table["learned"].to_numpy(zero_copy_only=False)
     block, rows = table["block"][0].as_py(), []
-    for kind, (keys, owner) in ((_STRINGS, byte_strings(table["text"], DEPTH)), (_WORDS, _tokens(table["text"]))):
-        if kind == _STRINGS:
-            keys = _spread(keys, _SPREAD) << np.uint64(16)
-        distinct, counts = _distinct(keys, learned[owner])
+    strings, lengths = _spread_strings(table["text"])
+    words, owner = _tokens(table["text"])
+    for kind, (distinct, counts) in ((_STRINGS, _distinct_strings(strings, np.repeat(learned, lengths))),
+                                     (_WORDS, _distinct(words, learned[owner]))):
         rows += [(block, part, kind, pack(distinct[cut]), counts[cut].tobytes()) for part, cut in by_part(distinct, parts)]
     return table_of(rows, _ASKED_TYPES, _ASKED)
 
@@ -235,19 +273,11 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
         values: dict[int, list] = {_STRINGS: [], _WORDS: []}
         for _, kind, own in sorted(zip(*(answers[c].to_pylist() for c in ("part", "kind", "answers")), strict=True), key=lambda r: r[:2]):
             values[kind].append(np.frombuffer(own, np.float32))
-        score, length = np.zeros(size), np.zeros(size, np.int64)
-        keys, owner = byte_strings(table["text"], DEPTH)
-        keys = _spread(keys, _SPREAD) << np.uint64(16)
-        distinct, known = np.unique(keys), np.concatenate(values[_STRINGS])
-        for first in range(0, size, 1 << 16):
-            own = (owner >= first) & (owner < first + (1 << 16)) if size > 1 << 16 else slice(None)
-            both, times = np.unique(keys[own] | (owner[own] - first).astype(np.uint64), return_counts=True)
-            key, text = both >> np.uint64(16) << np.uint64(16), (both & np.uint64(0xFFFF)).astype(np.int64) + first
-            score += np.bincount(text, known[np.searchsorted(distinct, key)] * times.astype(float), size)
-            length += np.bincount(text, times, size).astype(np.int64)
+        strings, lengths = _spread_strings(table["text"])
+        score = sum_by_text(strings, lengths, np.concatenate(values[_STRINGS]))
         words, owner = _tokens(table["text"])
-        counts = np.concatenate(values[_WORDS])[np.searchsorted(np.unique(words), words)]
-        return pa.table({"doc_id": table["doc_id"], "learned": table["learned"], "score": score, "n_bytes": length - 1,
+        counts = np.concatenate(values[_WORDS])[np.unique(words, return_inverse=True)[1]]
+        return pa.table({"doc_id": table["doc_id"], "learned": table["learned"], "score": score, "n_bytes": lengths - 1,
                          "n_tokens": np.bincount(owner, minlength=size), "n_known": np.bincount(owner[counts > 0], minlength=size),
                          "log_counts": np.bincount(owner, np.log10(counts.astype(float) + 1), size)})
 
