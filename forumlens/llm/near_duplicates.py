Near duplicates (op3_near_duplicates): post sets under pairs of signature coordinates

Symptom: Grouping 0.51 GB of documents took 591 CPU seconds a GB, and the slowest stage was the one that counts agreeing coordinates of candidates.
Evidence: That stage read 817,349 rows for 256,410 documents. Sets were posted under single coordinates, and unrelated texts often share one of 29 by a few common phrases.
Fix: Each posting now holds two coordinates. Sets that agree in 36 of 64 differ in 28 at most, so one of 29 pairs always agrees and no candidate is lost; unrelated sets rarely meet.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 687 -> 469 s, shuffle 1.96 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 275 -> 236 MB; at 6 GB of input CPU 18270 -> 2261 s, shuffle 34.19 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 106 -> 47 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 1734 -> 657 s, shuffle 1.94 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 76 -> 19 s, peak JVM execution memory of a task 176 -> 203 MB.

@@ -1,12 +1,12 @@
 """Groups of documents whose sets of word shingles are nearly the same.
 
 Every distinct set is signed by the least of its shingles under many hash
-orders.  Sets are posted under each coordinate and value of their signature.
-Two similar sets agree in most coordinates, so posting a prefix of them is
-enough to bring the two together.  Where postings meet, agreeing coordinates
-are counted; pairs that are connected already are skipped, which keeps a group
-of a thousand copies from producing a million pairs.  What agrees often enough
-is confirmed on the full sets.
+orders.  Sets are posted under pairs of coordinates of their signature.  Two
+similar sets agree in most coordinates, so posting a prefix of them is enough
+to bring the two together.  Where postings meet, agreeing coordinates are
+counted; pairs that are connected already are skipped, which keeps a group of
+a thousand copies from producing a million pairs.  What agrees often enough is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.words import mix, slices, span_hashes, window_starts, words_of
@@ -79,6 +79,15 @@ def _signer(length: int) -> Callable:
     return sign
 
 
+def _postings(signature: Column) -> Column:
+    """What a set is posted under: pairs of coordinates, each hashed with its place.
+
+    Sets that agree in ``AGREEING`` coordinates differ in too few to spoil every
+    pair, so they always meet.  Sets with little in common seldom share a pair.
+    """
+    return F.array(*[F.xxhash64(F.lit(k), signature[2 * k], signature[2 * k + 1]) for k in range(COORDINATES - AGREEING + 1)])
+
+
 def _connect(n: int, first: int, agreeing: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
     """Pairs that connect all of ``n`` items as ``agreeing(i)`` (a mask over the items) does.
 
@@ -179,9 +188,9 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, similarity: float =
         _signer(length), "doc_id long, n_shingles long, set_id long, signature array<int>").checkpoint()
     sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    posts = sets.select("doc_id", "n_shingles", F.posexplode(F.slice("signature", 1, COORDINATES - AGREEING + 1)).alias("place", "value"))
-    leads = posts.groupBy("place", "value").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = posts.join(leads, ["place", "value"]).select("lead", "doc_id", "n_shingles").distinct()
+    posts = sets.select("doc_id", "n_shingles", F.explode(_postings(F.col("signature"))).alias("posting"))
+    leads = posts.groupBy("posting").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = posts.join(leads, "posting").select("lead", "doc_id", "n_shingles").distinct()
     met = _tiled(members, "lead").join(sets.select("doc_id", "signature"), "doc_id").repartition("lead", "tile")
     candidates = components(met.groupBy("lead", "tile").applyInArrow(_candidates, "a long, b long"))
     groups = candidates.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "n_shingles", "set_id"), "doc_id")

@@ -67,6 +67,20 @@ def test_rows_that_repeat_an_id_lend_no_likeness(spark):
     assert [r.component_id for r in found.where("doc_id = 1").collect()] == [1]
 
 
+def test_signatures_meet_if_they_agree_often_and_not_over_one_coordinate(spark):
+    draw, n = random.Random(5), near_duplicates.COORDINATES
+    base = [draw.randrange(2**31) for _ in range(n)]
+
+    def sharing(agreeing: int) -> list[int]:
+        same = set(draw.sample(range(n), agreeing))
+        return [v if k in same else -1 - v for k, v in enumerate(base)]
+
+    rows = [(a, base, sharing(a)) for a in [near_duplicates.AGREEING] * 50 + [1] * 50]
+    met = spark.createDataFrame(rows, "agreeing int, one array<int>, other array<int>").select(
+        "agreeing", F.arrays_overlap(near_duplicates._postings(F.col("one")), near_duplicates._postings(F.col("other"))).alias("met"))
+    assert {tuple(r) for r in met.distinct().collect()} == {(near_duplicates.AGREEING, True), (1, False)}
+
+
 def test_very_large_groups_are_tiled_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SETS", 10)
     words = text(80, 100).split()
