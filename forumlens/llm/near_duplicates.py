Near duplicates (op3_near_duplicates): find distinct shingles by sorting

Symptom: Signing texts was the slowest stage: 100 s of task time for 0.51 GB, nearly all in Python.
Evidence: In a profile of 20,000 documents, np.unique took 6.8 of the 8.6 CPU seconds that building shingle sets takes. It fills a hash table first, which is slow for millions of mostly different hashes.
Fix: Sort the hashes and drop those equal to their neighbour, which gives the same array (0.5 s in that profile).
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 687 -> 469 s, shuffle 1.96 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 275 -> 236 MB; at 6 GB of input CPU 18270 -> 2261 s, shuffle 34.19 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 106 -> 47 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 1734 -> 657 s, shuffle 1.94 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 76 -> 19 s, peak JVM execution memory of a task 176 -> 203 MB.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.words import mix, slices, span_hashes, window_starts, words_of
+from forumlens.llm.words import mix, slices, sorted_distinct, span_hashes, window_starts, words_of
 from forumlens.operators.components import components
 from forumlens.operators.hotkeys import join_splitting_hot_keys
 from forumlens.session import shared_dir
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.nd
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], ends[order]
     owner = np.searchsorted(words.offsets, starts, side="right").astype(np.uint64) - np.uint64(1)
-    both = np.unique(owner << np.uint64(44) | span_hashes(words.hashes, starts, ends) >> _PLACE)
+    both = sorted_distinct(owner << np.uint64(44) | span_hashes(words.hashes, starts, ends) >> _PLACE)
     offsets = np.searchsorted(both, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(44))
     return both & np.uint64((1 << 44) - 1), offsets
 

@@ -50,6 +50,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` returns, by sorting alone; on millions of mostly different values its hash table is far slower."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for positions below ``n``."""
     if len(_powers[0]) < n:

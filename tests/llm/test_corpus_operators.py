@@ -8,12 +8,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forumlens.llm import decontamination, fingerprints, licences, mixing, near_duplicates, page_text, repeats, toxicity, url_filter
 from forumlens.llm.language_model import score_texts
+from forumlens.llm.words import sorted_distinct
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,6 +54,11 @@ def test_repeated_windows_match_brute_force(docs):
     assert sum(r[2] for r in got) > 100
 
 
+@pytest.mark.parametrize("values", [[], [7], [2**64 - 1, 0, 5, 0, 5, 5], [3] * 9])
+def test_sorted_distinct_drops_repeats(values):
+    assert sorted_distinct(np.array(values, np.uint64)).tolist() == sorted(set(values))
+
+
 def test_near_duplicates_group_by_full_sets(docs):
     found = {r.doc_id: r for r in near_duplicates.group_near_duplicates(docs, length=4).collect()}
     assert {i: r.component_id for i, r in found.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10, 11: 11, None: None}
